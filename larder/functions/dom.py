@@ -7,7 +7,10 @@ step needs no shuffle.
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +28,11 @@ DOM = T.StructType([
     T.StructField("hrefs", T.ArrayType(T.StringType())),
     T.StructField("nodes", T.ArrayType(NODE)),
 ])
+# Ship the tree helper and this module with the UDF itself, so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(html_tree)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _ARROW_NODE = pa.struct([("field", pa.string()), ("pos", pa.int32()),
                          ("idx", pa.int32()), ("value", pa.string())])
 _ARROW_DOM = pa.struct([("hrefs", pa.list_(pa.string())), ("nodes", pa.list_(_ARROW_NODE))])

@@ -30,6 +30,17 @@ FRAGMENT_SET = r"[\x00-\x20\"<>`\x7f]"
 OPAQUE_SET = r"[\x00-\x1f\x7f]"
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Pass every column through a one-row generator, so later filters read the values.
+
+    Catalyst pushes a filter below the projection that defines its columns by
+    copying their defining expressions into the predicate. For long URL
+    expressions referenced several times that copy grows the plan without
+    bound; a generator is a boundary filters are not pushed through.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def trim_unicode(col: Column) -> Column:
     """Trim Unicode White_Space from both ends (Spark's ``trim`` only removes spaces)."""
     return F.regexp_replace(col, _UNICODE_TRIM, "")
@@ -140,7 +151,7 @@ def with_absolute_url(df: DataFrame, src: str, out: str) -> DataFrame:
     temps = ["_s", "_scheme", "_rest", "_matched", "_auth", "_remainder", "_userinfo", "_hostport",
              "_raw_path", "_query", "_fragment", "_host", "_port_text", "_path0", "_port", "_ok",
              "_path1", "_path"]
-    return df.withColumn(out, value).drop(*temps)
+    return computed_once(df.withColumn(out, value).drop(*temps))
 
 
 def origin(url: Column) -> Column:
@@ -148,16 +159,23 @@ def origin(url: Column) -> Column:
     return F.regexp_extract(url, r"^([a-z][a-z0-9+.\-]*://[^/?#]*)", 1)
 
 
-def with_path_set(df: DataFrame, root: str, href: str, out: str) -> DataFrame:
-    """Add ``out``: the URL ``root`` with its path replaced by ``href``, as a path setter does.
+def with_rooted_path(df: DataFrame, href: str, out: str) -> DataFrame:
+    """Add ``out``: ``href`` as the new path of a URL, the way a path setter stores it.
 
     ``?``, ``#``, spaces, controls and non-ASCII text are percent-encoded and a
-    leading ``//`` stays part of the path.
+    leading ``//`` stays part of the path. The result does not depend on the
+    URL it is set on, so it can be computed once per link.
     """
     df = df.withColumn("_setter", F.regexp_replace(F.regexp_replace(F.col(href), r"[\t\n\r]", ""), r"\\", "/"))
     df = with_resolved_path(df, "_setter", "_setter_path")
-    value = F.concat(origin(F.col(root)), percent_encode(F.col("_setter_path"), SETTER_PATH_SET))
-    return df.withColumn(out, value).drop("_setter", "_setter_path")
+    value = percent_encode(F.col("_setter_path"), SETTER_PATH_SET)
+    return computed_once(df.withColumn(out, value).drop("_setter", "_setter_path"))
+
+
+def with_path_set(df: DataFrame, root: str, href: str, out: str) -> DataFrame:
+    """Add ``out``: the URL ``root`` with its path replaced by ``href``, as a path setter does."""
+    df = with_rooted_path(df, href, "_rooted_path")
+    return df.withColumn(out, F.concat(origin(F.col(root)), F.col("_rooted_path"))).drop("_rooted_path")
 
 
 def url_path(url: Column) -> Column:
@@ -203,7 +221,7 @@ def with_canonical_link(df: DataFrame, src: str, out: str) -> DataFrame:
     """
     cut = F.substring_index(F.substring_index(F.col(src), "?", 1), "%3F", 1)
     cut = F.regexp_replace(F.regexp_replace(cut, r"(\r\n|\n|\r)$", ""), r"/+$", "")
-    return df.withColumn("_cut", cut).withColumn(out, bare_host_slash(F.col("_cut"))).drop("_cut")
+    return computed_once(df.withColumn("_cut", cut).withColumn(out, bare_host_slash(F.col("_cut"))).drop("_cut"))
 
 
 def with_seed_and_scope(df: DataFrame, root_url: str, seed: str, scope: str) -> DataFrame:

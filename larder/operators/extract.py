@@ -20,9 +20,11 @@ from larder.schemas import RECIPE_COLUMNS
 
 # Quantity forms: "name (200 g)" and "name - 200 g"; amounts are whole numbers
 # and a unit starts with a letter.
-BRACKET_FORM = r"(?U)^(.*\S)\s*\(\s*([0-9]+)\s*(\p{L}[^)]*?)\s*\)$"
-DASH_FORM = r"(?U)^(.*?[^0-9\s])\s*-+\s*([0-9]+)\s*(\p{L}[^)]*?)\s*$"
+BRACKET_FORM = r"(?sU)^(.*\S)\s*\(\s*([0-9]+)\s*(\p{L}[^)]*?)\s*\)$"
+DASH_FORM = r"(?sU)^(.*?[^0-9\s])\s*-+\s*([0-9]+)\s*(\p{L}[^)]*?)\s*$"
 NO_VALUE = "none"
+# Bold markup: the last "**" whose following non-blank run is closed by "**".
+BOLD_FORM = r"(?sU)^(.*)\*\*(\S+)\*\*(.*)$"
 
 
 def page_nodes(pages: DataFrame, profile: SiteProfile = RECIPE_PROFILE) -> DataFrame:
@@ -147,7 +149,7 @@ def with_step_section(df: DataFrame, profile: SiteProfile = RECIPE_PROFILE) -> D
 
 def strip_bold(paragraph: Column) -> Column:
     """Remove the asterisks of the last ``**word**`` pair, unless the paragraph is a continuation."""
-    stripped = F.regexp_replace(paragraph, r"(?s)^(.*)\*\*(\S+?)\*\*(.*)$", "$1$2$3")
+    stripped = F.regexp_replace(paragraph, BOLD_FORM, "$1$2$3")
     return F.when(text.starts_lowercase(paragraph), paragraph).otherwise(stripped)
 
 
@@ -169,19 +171,24 @@ def recipe_parts(parsed: DataFrame, profile: SiteProfile = RECIPE_PROFILE) -> Da
     return with_step_section(df, profile)
 
 
+def recipe_fields(parts: DataFrame) -> list:
+    """title, ingredients, steps and image_url of a page from its extraction parts."""
+    stripped = F.transform(F.col("step_paragraphs"), lambda p: strip_bold(p["text"]))
+    return [
+        title_of(F.col("nodes")).alias("title"),
+        F.transform(F.col("items"), extract_quantity).alias("ingredients"),
+        merge_continuations(stripped).alias("steps"),
+        image_of(F.col("nodes")).alias("image_url"),
+    ]
+
+
 def assemble_recipes(parts: DataFrame) -> DataFrame:
     """Candidate records: id, issue_id, url, title, ingredients, steps, image_url."""
-    stripped = parts.withColumn(
-        "_stripped", F.transform(F.col("step_paragraphs"), lambda p: strip_bold(p["text"]))
-    )
-    return stripped.select(
+    return parts.select(
         F.col("task_id").alias("id"),
         "issue_id",
         "url",
-        title_of(F.col("nodes")).alias("title"),
-        F.transform(F.col("items"), extract_quantity).alias("ingredients"),
-        merge_continuations(F.col("_stripped")).alias("steps"),
-        image_of(F.col("nodes")).alias("image_url"),
+        *recipe_fields(parts),
         *[c for c in ("crawl_id", "fetched_at") if c in parts.columns],
     )
 
@@ -231,3 +238,23 @@ def article_text(pages: DataFrame, profile: SiteProfile) -> DataFrame:
         text.normalize(F.get(titles, 0)["value"]).alias("title"),
         F.filter(paras, lambda p: p != "").alias("paragraphs"),
     )
+
+
+LATEST_COLUMNS = ["versions", "fetched_at", *RECIPE_COLUMNS]
+
+
+def merge_latest_recipes(store: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge a batch of records (with ``fetched_at``) into the one-per-URL store.
+
+    The store keeps, per URL, the record of the latest fetch (ties to the larger
+    id) and the number of accepted versions. The merge is associative, so
+    folding the records in any split into batches gives the same store.
+    """
+    rows = batch.select(F.lit(1).cast("long").alias("versions"), "fetched_at", *RECIPE_COLUMNS)
+    if store is not None:
+        rows = store.select(*LATEST_COLUMNS).unionByName(rows)
+    kept = [c for c in LATEST_COLUMNS if c not in ("versions", "url")]
+    best = F.max_by(F.struct(*kept), F.struct("fetched_at", "id")).alias("_r")
+    merged = rows.groupBy("url").agg(F.sum("versions").alias("versions"), best)
+    return merged.select("versions", "_r.fetched_at", "_r.id", "_r.issue_id", "url",
+                         *[f"_r.{c}" for c in ("title", "ingredients", "steps", "image_url")])

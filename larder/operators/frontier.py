@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import urls
 from larder.operators.joins import lookup_side
+from larder.session import checkpoint_root
 
 
 def seed_frontier(crawl_requests: DataFrame) -> DataFrame:
@@ -101,6 +102,7 @@ def rank_within(df: DataFrame, group: str, order: list[str], out: str = "rank")
     its offset within the group.
     """
     keys = [group, *order]
+    checkpoint_root(df.sparkSession)
     n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ordered = df.repartitionByRange(int(n), *keys).sortWithinPartitions(*keys)
     local = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
@@ -118,3 +120,68 @@ def rank_within(df: DataFrame, group: str, order: list[str], out: str = "rank")
         .withColumn(out, F.col("_before") + F.col("_mono") - F.col("_first") + 1)
         .drop("_part", "_mono", "_before", "_first")
     )
+
+
+def admit(candidates: DataFrame, budgets: DataFrame, rank_col: str = "admitted_rank") -> DataFrame:
+    """Admit candidates within each crawl's remaining budget in (depth, url) order.
+
+    ``candidates`` holds distinct ``crawl_id, url, depth``; ``budgets`` holds
+    ``crawl_id, page_limit, used``. The remaining budget is
+    ``max(page_limit - used, 0)`` and a limit of 0 admits everything. Every
+    row gets its exact 1-based rank within the crawl.
+    """
+    ranked = rank_within(candidates, "crawl_id", ["depth", "url"], out=rank_col)
+    b = lookup_side(budgets.select("crawl_id", "page_limit", "used"))
+    remaining = F.greatest(F.col("page_limit") - F.col("used"), F.lit(0))
+    return (
+        ranked.join(b, "crawl_id")
+        .where((F.col("page_limit") == 0) | (F.col(rank_col) <= remaining))
+        .drop("page_limit", "used")
+    )
+
+
+def estimate_distinct(df: DataFrame, key: str, col: str, exact_below: int = 1000) -> DataFrame:
+    """``key, estimate``: distinct ``col`` values per ``key``, by HyperLogLog++.
+
+    The sketch has a relative standard deviation of 1%. Groups whose estimate
+    is below ``exact_below`` are counted exactly, so small counts are exact
+    while large groups stay a fixed-size sketch.
+    """
+    approx = df.groupBy(key).agg(F.approx_count_distinct(col, 0.01).alias("_approx"))
+    small = approx.where(F.col("_approx") < exact_below).select(key)
+    exact = (
+        df.join(lookup_side(small), key, "left_semi")
+        .groupBy(key)
+        .agg(F.countDistinct(col).alias("_exact"))
+    )
+    return approx.join(exact, key, "left").select(key, F.coalesce("_exact", "_approx").alias("estimate"))
+
+
+# Largest per-crawl budget served by a partial top-k; Spark plans a per-task
+# limit before the shuffle only up to this size.
+TOP_K_LIMIT = 1000
+
+
+def admit_first(candidates: DataFrame, budgets: DataFrame) -> DataFrame | None:
+    """The first ``max(page_limit - used, 0)`` candidates of each limited crawl in (depth, url) order.
+
+    Returns None when no crawl has budget left. When every remaining budget is
+    at most ``TOP_K_LIMIT``, a row-number filter on that literal bound lets
+    each task keep only its first rows per crawl before the shuffle, so even a
+    crawl holding most candidates reaches its window as a bounded set. Larger
+    budgets use the exact ranking of :func:`rank_within`.
+    """
+    remaining = F.greatest(F.col("page_limit") - F.col("used"), F.lit(0))
+    k = budgets.where(F.col("page_limit") > 0).agg(F.max(remaining).alias("k")).first()["k"]
+    if not k:
+        return None
+    if k > TOP_K_LIMIT:
+        return admit(candidates, budgets.where(F.col("page_limit") > 0))
+    w = Window.partitionBy("crawl_id").orderBy("depth", "url")
+    top = candidates.withColumn("admitted_rank", F.row_number().over(w)).where(F.col("admitted_rank") <= int(k))
+    b = lookup_side(budgets.select("crawl_id", "page_limit", "used"))
+    return (
+        top.join(b, "crawl_id")
+        .where((F.col("page_limit") > 0) & (F.col("admitted_rank") <= remaining))
+        .drop("page_limit", "used")
+    )

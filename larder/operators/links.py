@@ -59,17 +59,30 @@ def with_crawl(anchors: DataFrame, crawls: DataFrame) -> DataFrame:
     return anchors.join(lookup_side(crawls.select("crawl_id", "scope_prefix")), "crawl_id")
 
 
+HREF_FORMS = ["_rooted_path", "_absolute"]
+
+
+def with_href_forms(df: DataFrame) -> DataFrame:
+    """Add the crawl-independent forms of ``href``: its path-setter form and its absolute parse.
+
+    Both depend on the href alone, so a crawl can compute them once per anchor
+    and resolve against any crawl root with a concatenation.
+    """
+    return urls.with_absolute_url(urls.with_rooted_path(df, "href", "_rooted_path"), "href", "_absolute")
+
+
 def with_resolved(df: DataFrame) -> DataFrame:
     """Add ``url``: ``href`` resolved against the crawl root, or null when it is dropped.
 
     An href starting with ``/`` replaces the root's path; any other non-empty
     href must parse as an absolute URL on its own.
     """
-    df = urls.with_path_set(df, "scope_prefix", "href", "_rooted")
-    df = urls.with_absolute_url(df, "href", "_absolute")
+    if "_absolute" not in df.columns:
+        df = with_href_forms(df)
     href = F.col("href")
-    url = F.when(href.startswith("/"), F.col("_rooted")).when(href != "", F.col("_absolute"))
-    return df.withColumn("url", url).drop("_rooted", "_absolute")
+    rooted = F.concat(urls.origin(F.col("scope_prefix")), F.col("_rooted_path"))
+    url = F.when(href.startswith("/"), rooted).when(href != "", F.col("_absolute"))
+    return urls.computed_once(df.withColumn("url", url).drop(*HREF_FORMS))
 
 
 def crawlable(url):
@@ -123,20 +136,30 @@ def distinct_links(links: DataFrame) -> DataFrame:
     )
 
 
-def page_links(pages: DataFrame, crawls: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Deduplicated in-scope crawlable links of each current page: ``crawl_id, src_url, url``.
+def current_page_links(pages: DataFrame, crawls: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Kept links of each current page (per crawl and URL), before the set is taken.
 
     The current load of each (crawl_id, url) is found on key columns only; the
     kept links of every loaded row are computed in place and matched to it on
     (crawl_id, src_url), which is also the distribution the final set needs.
+    Returns ``crawl_id, src_url, src_fetched_at, url``.
     """
     current = current_versions(pages).where("has_html").select(
-        "crawl_id", F.col("url").alias("src_url"), F.col("task_id").alias("_current")
+        "crawl_id", F.col("url").alias("src_url"), F.col("task_id").alias("_current"),
+        F.col("fetched_at").alias("src_fetched_at"),
     )
     links = kept_links(page_anchors(pages), crawls, exclusions)
     return (
         links.join(current, ["crawl_id", "src_url"])
         .where(F.col("task_id") == F.col("_current"))
+        .select("crawl_id", "src_url", "src_fetched_at", "url")
+    )
+
+
+def page_links(pages: DataFrame, crawls: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Deduplicated in-scope crawlable links of each current page: ``crawl_id, src_url, url``."""
+    return (
+        current_page_links(pages, crawls, exclusions)
         .select("crawl_id", "src_url", "url")
         .dropDuplicates(["crawl_id", "src_url", "url"])
     )

@@ -137,8 +137,17 @@ def slowest_tasks(timelines: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "task_id", *cols)
 
 
-def _hour(ts_ns_col):
-    return F.date_trunc("hour", F.timestamp_micros(F.floor(ts_ns_col / 1000).cast("long")))
+HOUR_NS = 3_600 * 1_000_000_000
+
+
+def hour_number(ts_ns_col):
+    """Whole UTC hours since the epoch, by exact integer division of epoch nanoseconds."""
+    return F.floor(ts_ns_col.cast("decimal(20,0)") / F.lit(HOUR_NS)).cast("long")
+
+
+def hour_start(hour_col):
+    """The start of an hour number as a timestamp."""
+    return F.timestamp_seconds(hour_col * 3600)
 
 
 def hourly_throughput(timelines: DataFrame) -> DataFrame:
@@ -150,7 +159,7 @@ def hourly_throughput(timelines: DataFrame) -> DataFrame:
             F.struct(F.lit(3).alias("k"), F.col("t7_ns").alias("ts")),
         )).alias("m")
     ).where(F.col("m.ts").isNotNull())
-    return marks.groupBy(_hour(F.col("m.ts")).alias("hour")).agg(
+    return marks.groupBy(hour_start(hour_number(F.col("m.ts"))).alias("hour")).agg(
         F.count(F.when(F.col("m.k") == 1, 1)).alias("loads"),
         F.count(F.when(F.col("m.k") == 2, 1)).alias("recipes_parsed"),
         F.count(F.when(F.col("m.k") == 3, 1)).alias("records_stored"),
@@ -167,9 +176,8 @@ def link_queue_backlog(timelines: DataFrame) -> DataFrame:
     is ordered, never the tasks.
     """
     queued = timelines.where(F.col("t1_ns").isNotNull())
-    hour_ns = 3_600 * 1_000_000_000
-    h1 = F.floor(F.col("t1_ns") / hour_ns)
-    left = F.when(F.col("t2_ns").isNotNull(), F.greatest(h1, F.floor(F.col("t2_ns") / hour_ns)))
+    h1 = hour_number(F.col("t1_ns"))
+    left = F.when(F.col("t2_ns").isNotNull(), F.greatest(h1, hour_number(F.col("t2_ns"))))
     deltas = queued.select(
         F.explode(F.array(
             F.struct(h1.alias("h"), F.lit(1).alias("enq"), F.lit(1).alias("d")),
@@ -187,7 +195,7 @@ def link_queue_backlog(timelines: DataFrame) -> DataFrame:
         hours.join(per_hour, "h", "left")
         .fillna(0, ["enqueued", "delta"])
         .select(
-            F.timestamp_seconds(F.col("h") * 3600).alias("hour"),
+            hour_start(F.col("h")).alias("hour"),
             F.col("enqueued").cast("long").alias("enqueued"),
             F.sum("delta").over(w).cast("long").alias("waiting"),
         )

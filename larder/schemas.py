@@ -81,3 +81,14 @@ STAGES = [
     "store_automaton_start",
     "store_automaton_end",
 ]
+
+CRAWL_URL = T.StructType([
+    T.StructField("crawl_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+])
+
+FRONTIER_URL = T.StructType([
+    T.StructField("crawl_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("depth", T.IntegerType()),
+])

@@ -1,4 +1,4 @@
-"""Session-level helpers: reading the input tables and finding shared work folders."""
+"""Session-level helpers: the shared folders for checkpoints and job outputs."""
 
 from __future__ import annotations
 
@@ -6,23 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from larder import schemas
-
-
-def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """Read ``<table_dir>/<name>.parquet`` and cast it to the declared schema.
-
-    Casting by name keeps column pruning and filter pushdown on the scan while
-    making the rest of the code independent of physical type drift.
-    """
-    df = spark.read.parquet(os.path.join(table_dir, f"{name}.parquet"))
-    schema = schemas.TABLES.get(name)
-    if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,12 +1,15 @@
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+INPUT_TABLES = ["crawl_requests", "crawl_exclusions", "fetched_pages", "stage_events", "seen_urls", "limit_changes"]
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +40,34 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf01():
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return data_dir("odd")
+
+
+def duck(table_dir: str):
+    """A DuckDB connection with the input tables registered as views, in UTC."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in INPUT_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_dir}/{name}.parquet')")
+    return con
+
+
+def normalise(value):
+    if isinstance(value, float):
+        return round(value, 6)
+    if hasattr(value, "tzinfo") and value.tzinfo is not None:
+        return value.replace(tzinfo=None)
+    return value
+
+
+def rows_of(df) -> list[tuple]:
+    return sorted((tuple(normalise(v) for v in r) for r in df.collect()), key=repr)
+
+
+def sql_rows(table_dir: str, sql: str) -> list[tuple]:
+    res = duck(table_dir).execute(sql).fetchall()
+    return sorted((tuple(normalise(v) for v in r) for r in res), key=repr)
