@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.columns import computed_once
+
 SPECIAL_PORTS = {"http": "80", "https": "443", "ws": "80", "wss": "443", "ftp": "21"}
 
 # Unicode White_Space at either end.
@@ -30,17 +32,6 @@ FRAGMENT_SET = r"[\x00-\x20\"<>`\x7f]"
 OPAQUE_SET = r"[\x00-\x1f\x7f]"
 
 
-def computed_once(df: DataFrame) -> DataFrame:
-    """Pass every column through a one-row generator, so later filters read the values.
-
-    Catalyst pushes a filter below the projection that defines its columns by
-    copying their defining expressions into the predicate. For long URL
-    expressions referenced several times that copy grows the plan without
-    bound; a generator is a boundary filters are not pushed through.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
-
-
 def trim_unicode(col: Column) -> Column:
     """Trim Unicode White_Space from both ends (Spark's ``trim`` only removes spaces)."""
     return F.regexp_replace(col, _UNICODE_TRIM, "")

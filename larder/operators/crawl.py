@@ -160,7 +160,10 @@ def crawl(spark: SparkSession, crawls: DataFrame, exclusions: DataFrame, graph:
         budgets = limits.join(used, "crawl_id", "left").select(
             "crawl_id", "page_limit", F.coalesce("used", F.lit(0)).alias("used")
         )
-        admitted = admit_fresh(fresh, budgets)
+        # One row per crawl, read several times by the admission step.
+        budget_path = os.path.join(state_dir, "budgets", f"depth={depth + 1:05d}")
+        budgets.write.mode("overwrite").parquet(budget_path)
+        admitted = admit_fresh(fresh, spark.read.parquet(budget_path))
         round_rows = _with_load_state(admitted, graph)
         _write_round(spark, round_rows, state_dir, depth + 1, seen)
         depths.append(depth + 1)

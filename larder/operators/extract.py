@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import text
+from larder.functions.columns import computed_once
 from larder.functions.dom import page_dom
 from larder.profiles import RECIPE_PROFILE, SiteProfile
 from larder.schemas import RECIPE_COLUMNS
@@ -56,12 +57,14 @@ def image_of(nodes: Column) -> Column:
     return F.get(images, F.size(images) - 1)["value"]
 
 
-def paragraph_slots(nodes: Column, cap: int) -> Column:
-    """Raw text of paragraphs 1..cap, '' where the page has none."""
-    paras = nodes_of(nodes, "paragraph")
+def with_paragraph_slots(df: DataFrame, cap: int) -> DataFrame:
+    """Add ``_slots``: raw text of paragraphs 1..cap, '' where the page has none."""
+    paras = nodes_of(F.col("nodes"), "paragraph")
     by_idx = F.map_from_arrays(F.transform(paras, lambda n: n["idx"]), F.transform(paras, lambda n: n["value"]))
-    return F.transform(F.sequence(F.lit(1), F.lit(cap)),
-                       lambda i: F.coalesce(F.try_element_at(by_idx, i), F.lit("")))
+    df = computed_once(df.withColumn("_by_idx", by_idx))
+    slots = F.transform(F.sequence(F.lit(1), F.lit(cap)),
+                        lambda i: F.coalesce(F.try_element_at(F.col("_by_idx"), i), F.lit("")))
+    return computed_once(df.withColumn("_slots", slots).drop("_by_idx"))
 
 
 def with_ingredient_section(df: DataFrame, profile: SiteProfile = RECIPE_PROFILE) -> DataFrame:
@@ -72,16 +75,16 @@ def with_ingredient_section(df: DataFrame, profile: SiteProfile = RECIPE_PROFILE
     """
     first = F.transform(F.slice("_slots", 1, profile.ingredient_cap),
                         lambda t, i: F.struct((i + 1).alias("i"), text.trim_unicode(t).alias("t")))
-    df = df.withColumn("_first", first)
+    df = computed_once(df.withColumn("_first", first))
 
     def first_index(marker):
         hits = F.filter("_first", lambda p: F.lower(p["t"]) == marker)
         return F.array_min(F.transform(hits, lambda p: p["i"]))
 
-    df = df.withColumns({
+    df = computed_once(df.withColumns({
         "stop_index": F.coalesce(first_index(profile.ingredient_stop), F.lit(0)).cast("int"),
         "_header": first_index(profile.ingredient_header),
-    })
+    }))
     stop, header = F.col("stop_index"), F.col("_header")
     kept = F.filter("_first", lambda p: ((stop == 0) | (p["i"] < stop)) & (header.isNull() | (p["i"] != header)))
     return df.withColumn(
@@ -129,9 +132,9 @@ def with_step_section(df: DataFrame, profile: SiteProfile = RECIPE_PROFILE) -> D
         F.sequence(F.greatest(F.col("stop_index"), F.lit(1)), F.lit(profile.step_cap)),
         lambda i: F.struct(i.alias("idx"), text.normalize(F.element_at("_slots", i)).alias("text")),
     )
-    df = df.withColumn("_seq", seq)
+    df = computed_once(df.withColumn("_seq", seq))
     starts = F.filter("_seq", lambda p: F.instr(F.lower(p["text"]), profile.steps_start) > 0)
-    df = df.withColumn("_opened", F.array_min(F.transform(starts, lambda p: p["idx"])))
+    df = computed_once(df.withColumn("_opened", F.array_min(F.transform(starts, lambda p: p["idx"]))))
     opened = F.col("_opened")
 
     def ends(p):
@@ -141,10 +144,10 @@ def with_step_section(df: DataFrame, profile: SiteProfile = RECIPE_PROFILE) -> D
         return cond
 
     closers = F.filter("_seq", lambda p: (p["idx"] > opened) & ends(p))
-    df = df.withColumn("_closed", F.array_min(F.transform(closers, lambda p: p["idx"])))
+    df = computed_once(df.withColumn("_closed", F.array_min(F.transform(closers, lambda p: p["idx"]))))
     closed = F.col("_closed")
     steps = F.filter("_seq", lambda p: (p["idx"] > opened) & (closed.isNull() | (p["idx"] < closed)))
-    return df.withColumn("step_paragraphs", steps).drop("_seq", "_opened", "_closed")
+    return computed_once(df.withColumn("step_paragraphs", steps).drop("_seq", "_opened", "_closed"))
 
 
 def strip_bold(paragraph: Column) -> Column:
@@ -165,9 +168,9 @@ def merge_continuations(paragraphs: Column) -> Column:
 
 def recipe_parts(parsed: DataFrame, profile: SiteProfile = RECIPE_PROFILE) -> DataFrame:
     """Adds the intermediate per-page columns every extraction query reads."""
-    df = parsed.withColumn("_slots", paragraph_slots(F.col("nodes"), profile.step_cap))
+    df = with_paragraph_slots(parsed, profile.step_cap)
     df = with_ingredient_section(df, profile)
-    df = df.withColumn("items", split_ingredients(F.col("ingredient_paragraphs")))
+    df = computed_once(df.withColumn("items", split_ingredients(F.col("ingredient_paragraphs"))))
     return with_step_section(df, profile)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import urls
+from larder.functions.columns import computed_once
 from larder.functions.dom import page_dom
 from larder.operators.joins import lookup_side
 
@@ -82,7 +83,7 @@ def with_resolved(df: DataFrame) -> DataFrame:
     href = F.col("href")
     rooted = F.concat(urls.origin(F.col("scope_prefix")), F.col("_rooted_path"))
     url = F.when(href.startswith("/"), rooted).when(href != "", F.col("_absolute"))
-    return urls.computed_once(df.withColumn("url", url).drop(*HREF_FORMS))
+    return computed_once(df.withColumn("url", url).drop(*HREF_FORMS))
 
 
 def crawlable(url):

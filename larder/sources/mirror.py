@@ -93,14 +93,17 @@ def lookup_snapshot(frontier: DataFrame, pages: DataFrame) -> DataFrame:
     Only key and version columns are reduced; the body is joined once, on the
     winning load.
     """
-    current = pagestore.current_rows(pages, ["url"], ["task_id", "http_status", "html", "fetch_error"])
-    joined = frontier.join(current.withColumn("_hit", F.lit(True)), "url", "left")
+    current = pagestore.current_rows(pages, ["url"], ["task_id", "http_status", "html", "fetch_error"]).select(
+        "url", F.col("task_id").alias("store_task_id"), F.col("http_status").alias("_status"),
+        F.col("html").alias("_html"), F.col("fetch_error").alias("_error"), F.lit(True).alias("_hit"),
+    )
+    joined = frontier.join(current, "url", "left")
     return joined.select(
         *frontier.columns,
-        F.col("task_id").alias("store_task_id"),
-        "http_status",
-        "html",
-        F.when(F.col("_hit").isNull(), F.lit(NOT_FOUND)).otherwise(F.col("fetch_error")).alias("error"),
+        "store_task_id",
+        F.col("_status").alias("http_status"),
+        F.col("_html").alias("html"),
+        F.when(F.col("_hit").isNull(), F.lit(NOT_FOUND)).otherwise(F.col("_error")).alias("error"),
     )
 
 
