@@ -86,7 +86,8 @@ def stream_latency(spark: SparkSession, table_dir: str) -> DataFrame:
     checkpoint = os.path.join(out, "checkpoint")
     pipeline.latency_stream(events, closing, sink, checkpoint)
     newest = inputs.stage_events(spark, table_dir).agg(F.max("ts_ns").alias("m"))
-    gap_and_lateness_ns = (1 + 2) * 3_600 * 1_000_000_000 + 1
+    # Past the last session's end by the gap, the allowed lateness and one more second.
+    gap_and_lateness_ns = (1 + 2) * 3_600 * 1_000_000_000 + 1_000_000_000
     newest.select(
         F.lit(pipeline.CLOSING_EVENT).alias("event"), F.lit(-1).cast("long").alias("task_id"),
         (F.col("m") + F.lit(gap_and_lateness_ns)).alias("ts_ns"),

@@ -25,8 +25,43 @@ def test_stream_new_links_emits_each_once(spark, sf001):
     assert rows_of(got) == rows_of(want)
 
 
-def test_stream_latency_equals_batch_report(spark, sf001):
-    assert rows_of(stream_jobs.stream_latency(spark, sf001)) == rows_of(latency_jobs.stage_latency_report(spark, sf001))
+def _session_report(events):
+    """Plain-Python sessions: a task's events split where consecutive times are over an hour apart."""
+    hour = 3_600 * 1_000_000_000
+    by_task = {}
+    for event, task, ts in events:
+        by_task.setdefault(task, []).append((ts, event))
+    complete = []
+    for rows in by_task.values():
+        rows.sort()
+        sessions, current, last = [], [], None
+        for ts, event in rows:
+            if last is not None and ts - last > hour:
+                sessions.append(current)
+                current = []
+            current.append((ts, event))
+            last = ts
+        sessions.append(current)
+        for sess in sessions:
+            first = {}
+            for ts, event in sess:
+                if event in schemas.STAGES:
+                    first[event] = min(ts, first.get(event, ts))
+            if len(first) == 7:
+                complete.append([first[name] for name in schemas.STAGES])
+    gaps = {"link_queue": (1, 0), "page_queue": (3, 2), "recipe_queue": (5, 4), "load": (2, 1),
+            "parse": (4, 3), "store": (6, 5), "lifetime": (6, 0)}
+    n = len(complete)
+    return sorted((m, round(sum(t[a] - t[b] for t in complete) / n / 1e6, 3), n) for m, (a, b) in gaps.items())
+
+
+def test_stream_latency_matches_plain_sessions(spark, sf001):
+    events = [tuple(r) for r in latency_jobs.ordered_event_log(spark, sf001).select("event", "task_id", "ts_ns").collect()]
+    got = sorted((r.metric, r.mean_ms, r.tasks) for r in stream_jobs.stream_latency(spark, sf001).collect())
+    want = _session_report(events)
+    assert [(m, t) for m, _, t in got] == [(m, t) for m, _, t in want]
+    for (_, a, _), (_, b, _) in zip(got, want):
+        assert abs(a - b) <= 0.0011
 
 
 def test_seen_set_survives_restart(spark):
