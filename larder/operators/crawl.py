@@ -34,7 +34,7 @@ def current_parsed(pages: DataFrame, profile: SiteProfile = RECIPE_PROFILE) -> D
     bodies are never shuffled.
     """
     current = pagestore.current_rows(pages, ["url"], ["task_id"])
-    parsed = pages.where(F.col("html").isNotNull()).select(
+    parsed = pagestore.spread_for_parsing(pages.where(F.col("html").isNotNull())).select(
         "url", "task_id", page_dom(F.col("html"), profile, anchors=True).alias("_dom")
     )
     return (

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from larder.functions import text
 from larder.functions.columns import computed_once
 from larder.functions.dom import page_dom
+from larder.operators import pagestore
 from larder.profiles import RECIPE_PROFILE, SiteProfile
 from larder.schemas import RECIPE_COLUMNS
 
@@ -30,7 +31,7 @@ BOLD_FORM = r"(?sU)^(.*)\*\*(\S+)\*\*(.*)$"
 
 def page_nodes(pages: DataFrame, profile: SiteProfile = RECIPE_PROFILE) -> DataFrame:
     """Page rows with a body plus ``nodes``: the profile's nodes in document order."""
-    return pages.where(F.col("html").isNotNull()).select(
+    return pagestore.spread_for_parsing(pages.where(F.col("html").isNotNull())).select(
         *[c for c in pages.columns if c != "html"],
         page_dom(F.col("html"), profile, anchors=False)["nodes"].alias("nodes"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.functions import urls
 from larder.functions.columns import computed_once
 from larder.functions.dom import page_dom
+from larder.operators import pagestore
 from larder.operators.joins import lookup_side
 
 OUTCOMES = ["unresolved", "not_crawlable", "out_of_scope", "excluded", "kept"]
@@ -40,7 +41,7 @@ def page_anchors(pages: DataFrame) -> DataFrame:
     One HTML5 tree per row; redelivered copies give identical rows, which the
     callers collapse on small columns instead of shuffling page bodies.
     """
-    parsed = pages.where(F.col("html").isNotNull()).select(
+    parsed = pagestore.spread_for_parsing(pages.where(F.col("html").isNotNull())).select(
         "task_id", "crawl_id", F.col("url").alias("src_url"), "fetched_at",
         page_dom(F.col("html"), None, anchors=True).alias("_dom"),
     )

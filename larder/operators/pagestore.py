@@ -66,3 +66,17 @@ def load_outcome() -> Column:
         .when((status == 200) & (F.coalesce(F.char_length("html"), F.lit(0)) < 10), "tiny")
         .otherwise(status.cast("string"))
     )
+
+
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Spread page rows over at least one partition per core before the per-page parse.
+
+    A large store arrives in many splits and is left as it is. A store held in
+    a few unsplittable files would otherwise be parsed by a few tasks, so its
+    rows are hash-partitioned by ``task_id``, which also puts redelivered
+    copies of a load together for the deduplication that follows.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= target:
+        return pages
+    return pages.repartition(target, "task_id")
