@@ -65,4 +65,6 @@ def page_dom(html: Column, profile: SiteProfile | None, anchors: bool = True) ->
                                   for f, p, i, v in rows]})
         return pa.array(out, type=_ARROW_DOM)
 
-    return parse(html)
+    # The parse is deterministic, but marking it otherwise keeps the optimizer
+    # from copying it below a repartition, which would parse every page twice.
+    return parse.asNondeterministic()(html)

@@ -181,3 +181,25 @@ def latency_by_crawl_depth(spark: SparkSession, table_dir: str) -> DataFrame:
         .agg(F.count("*").alias("tasks"), metrics.mean_ms(3, 2).alias("mean_load_ms"),
              metrics.mean_ms(2, 1).alias("mean_link_queue_ms"))
     )
+
+
+def crawl_recipe_yield(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per crawl and depth: pages admitted and loaded, recipes accepted and pages rejected.
+
+    Shows how deep a crawl has to go before it stops finding recipes, which is
+    what a page limit should be sized by.
+    """
+    admitted, records = _crawl_with_recipes(spark, table_dir)
+    pages = admitted.groupBy("crawl_id", "depth").agg(
+        F.count("*").alias("admitted"), F.count(F.when(F.col("loaded"), 1)).alias("loaded")
+    )
+    found = (
+        records.join(admitted.select("crawl_id", "url", "depth"), ["crawl_id", "url"])
+        .groupBy("crawl_id", "depth")
+        .agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("recipes"),
+             F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"))
+    )
+    return pages.join(found, ["crawl_id", "depth"], "left").select(
+        "crawl_id", "depth", "admitted", "loaded",
+        F.coalesce("recipes", F.lit(0)).alias("recipes"), F.coalesce("rejected", F.lit(0)).alias("rejected"),
+    )

@@ -134,3 +134,10 @@ def test_unreachable_and_restart(spark, store):
     first = sorted(tuple(r) for r in crawl_jobs.run_crawl(spark, store, state_dir=state).collect())
     again = sorted(tuple(r) for r in crawl_jobs.run_crawl(spark, store, state_dir=state).collect())
     assert first == again
+
+
+def test_recipe_yield_adds_up_to_summary(spark, sf001):
+    by_depth = crawl_jobs.crawl_recipe_yield(spark, sf001).groupBy("crawl_id").sum("admitted", "loaded", "recipes", "rejected")
+    got = sorted(tuple(r) for r in by_depth.collect())
+    summary = crawl_jobs.crawl_summary(spark, sf001).select("crawl_id", "admitted", "loaded", "recipes", "rejected")
+    assert got == sorted(tuple(r) for r in summary.collect())
