@@ -136,7 +136,8 @@ def _crawl_with_recipes(spark: SparkSession, table_dir: str) -> tuple[DataFrame,
     state = work_dir(spark, "crawl")
     out = os.path.join(state, "records")
     admitted = run_crawl(spark, table_dir, state_dir=state, on_round=_recipe_writer(spark, table_dir, out))
-    return admitted, spark.read.parquet(out)
+    # Rounds are written to depth=N folders; the folder name is not a column of the records.
+    return admitted, spark.read.parquet(out).drop("depth")
 
 
 def crawl_and_extract_recipes(spark: SparkSession, table_dir: str) -> DataFrame:
