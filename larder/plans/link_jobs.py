@@ -213,7 +213,10 @@ def distinct_urls_estimate(spark: SparkSession, table_dir: str) -> DataFrame:
     """Estimated distinct stored and linked URLs per crawl, exact for small counts."""
     pages = inputs.pages(spark, table_dir)
     stored = frontier.estimate_distinct(pages, "crawl_id", "url").withColumnRenamed("estimate", "stored_urls")
-    linked = frontier.estimate_distinct(page_links(spark, table_dir), "crawl_id", "url").withColumnRenamed(
+    # The links are read twice by the estimate (sketch, then exact counts for small crawls).
+    written = os.path.join(work_dir(spark, "linked-urls"), "links")
+    page_links(spark, table_dir).select("crawl_id", "url").write.mode("overwrite").parquet(written)
+    linked = frontier.estimate_distinct(spark.read.parquet(written), "crawl_id", "url").withColumnRenamed(
         "estimate", "linked_urls"
     )
     return stored.join(linked, "crawl_id", "left").select(
