@@ -21,6 +21,7 @@ from larder.functions.dom import page_dom
 from larder.operators import extract, frontier, links, pagestore
 from larder.operators.joins import lookup_side
 from larder.profiles import RECIPE_PROFILE, SiteProfile
+from larder.session import path_exists, remove_file
 
 ADMITTED_COLUMNS = ["crawl_id", "url", "depth", "loaded", "task_id"]
 
@@ -63,15 +64,15 @@ def _round_path(state_dir: str, depth: int) -> str:
     return os.path.join(state_dir, "rounds", f"depth={depth:05d}")
 
 
-def _complete(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def _complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
-def completed_rounds(state_dir: str) -> list[int]:
+def completed_rounds(spark: SparkSession, state_dir: str) -> list[int]:
     """Depths whose round was fully written, in order, stopping at the first gap."""
     done = []
     depth = 0
-    while _complete(_round_path(state_dir, depth)):
+    while _complete(spark, _round_path(state_dir, depth)):
         done.append(depth)
         depth += 1
     return done
@@ -137,7 +138,7 @@ def crawl(spark: SparkSession, crawls: DataFrame, exclusions: DataFrame, graph:
     # instead of re-deriving seeds and cleaned exclusions.
     crawls = _pinned(spark, crawls, os.path.join(state_dir, "crawls"))
     exclusions = _pinned(spark, exclusions.select("crawl_id", "prefix"), os.path.join(state_dir, "exclusions"))
-    depths = completed_rounds(state_dir)
+    depths = completed_rounds(spark, state_dir)
     if not depths:
         seeds = _with_load_state(crawls.select("crawl_id", "url", F.lit(0).alias("depth")), graph)
         _write_round(spark, seeds, state_dir, 0, None)
@@ -183,12 +184,12 @@ def _write_round(spark: SparkSession, rows: DataFrame, state_dir: str, depth: in
     try:
         _check_round_ids(spark.read.parquet(path), seen)
     except ValueError:
-        os.remove(os.path.join(path, "_SUCCESS"))
+        remove_file(spark, os.path.join(path, "_SUCCESS"))
         raise
 
 
 def _pinned(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    if not _complete(path):
+    if not _complete(spark, path):
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

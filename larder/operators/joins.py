@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows broadcast to every executor for a lookup side.
-BROADCAST_ROWS = 2_000_000
+# Largest number of rows broadcast to every executor for a lookup side. Lookup
+# sides are narrow (ids, a URL prefix), so this keeps a broadcast to tens of MB.
+BROADCAST_ROWS = 500_000
 
 
 def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,30 +10,19 @@ from pyspark.sql import functions as F
 from larder.operators import crawl, frontier, metrics
 from larder.plans import inputs
 from larder.schemas import RECIPE_COLUMNS
-from larder.session import checkpoint_root, work_dir
+from larder.session import checkpoint_root, file_fingerprint, path_exists, work_dir
 from larder.sources.tables import table_path
 
 
-def _store_fingerprint(table_dir: str) -> str:
-    """Identifies one state of the page store: its files, sizes and modification times."""
-    root = table_path(table_dir, "fetched_pages")
-    entries = []
-    for folder, _, files in os.walk(root) if os.path.isdir(root) else [(os.path.dirname(root), [], [os.path.basename(root)])]:
-        for name in sorted(files):
-            st = os.stat(os.path.join(folder, name))
-            entries.append(f"{folder}/{name}:{st.st_size}:{st.st_mtime_ns}")
-    return hashlib.sha256("\n".join(entries).encode()).hexdigest()[:16]
-
-
 def _graph_paths(spark: SparkSession, table_dir: str) -> dict[str, str]:
     """The parsed page tables of a page store, materialised once per store state.
 
     Every crawl job reads the same tables; they are rebuilt only when the
     store's files change.
     """
-    root = os.path.join(checkpoint_root(spark), "page-graph", _store_fingerprint(table_dir))
+    root = os.path.join(checkpoint_root(spark), "page-graph", file_fingerprint(spark, table_path(table_dir, "fetched_pages")))
     paths = {name: os.path.join(root, name) for name in ("parsed", "graph", "anchors")}
-    if not os.path.exists(os.path.join(paths["anchors"], "_SUCCESS")):
+    if not path_exists(spark, os.path.join(paths["anchors"], "_SUCCESS")):
         crawl.current_parsed(inputs.pages(spark, table_dir)).write.mode("overwrite").parquet(paths["parsed"])
         parsed = spark.read.parquet(paths["parsed"])
         crawl.page_graph(parsed).write.mode("overwrite").parquet(paths["graph"])
@@ -125,7 +113,7 @@ def _recipe_writer(spark: SparkSession, table_dir: str, out: str):
 
     def write(depth: int, rows: DataFrame) -> None:
         target = os.path.join(out, f"depth={depth:05d}")
-        if os.path.exists(os.path.join(target, "_SUCCESS")):
+        if path_exists(spark, os.path.join(target, "_SUCCESS")):
             return
         crawl.round_recipes(rows, graph, seeds).write.mode("overwrite").parquet(target)
 

@@ -17,7 +17,7 @@ from larder import schemas
 from larder.operators import frontier, links, metrics
 from larder.plans import inputs
 from larder.schemas import RECIPE, RECIPE_COLUMNS
-from larder.session import work_dir
+from larder.session import make_dirs, work_dir
 from larder.sources.tables import table_path
 from larder.streaming import pipeline
 
@@ -80,7 +80,7 @@ def stream_latency(spark: SparkSession, table_dir: str) -> DataFrame:
     events_glob = _table_glob(table_dir, "stage_events")
     events = pipeline.file_stream(spark, events_glob, schemas.STAGE_EVENTS)
     closing_dir = os.path.join(out, "closing")
-    os.makedirs(closing_dir, exist_ok=True)
+    make_dirs(spark, closing_dir)
     closing = pipeline.file_stream(spark, closing_dir, schemas.STAGE_EVENTS)
     sink = os.path.join(out, "timelines")
     checkpoint = os.path.join(out, "checkpoint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -32,3 +33,40 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's outputs."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can read (local, HDFS, object stores)."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Delete one file this job wrote itself."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, False)
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def file_fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the files under ``path``, hashed.
+
+    Identifies one state of a table on any file system Spark can read.
+    """
+    fs, hpath = _fs_path(spark, path)
+    entries = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:16]

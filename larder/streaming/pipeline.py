@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from larder.operators import extract, frontier, links, metrics
 from larder.schemas import RECIPE_COLUMNS, STAGES
+from larder.session import path_exists
 from larder.sources import mirror
 
 SESSION_GAP = "1 hour"
@@ -132,12 +133,12 @@ def fetch_stream(frontier_urls: DataFrame, crawls: DataFrame, limits: DataFrame,
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         in_force = limits.groupBy("crawl_id").agg(F.max_by("page_limit", "valid_from").alias("page_limit"))
-        earlier = [batch_path(attempts_root, b) for b in range(batch_id) if os.path.exists(
-            os.path.join(batch_path(attempts_root, b), "_SUCCESS"))]
+        earlier = [batch_path(attempts_root, b) for b in range(batch_id) if path_exists(
+            spark, os.path.join(batch_path(attempts_root, b), "_SUCCESS"))]
         tried = spark.read.parquet(*earlier).select("crawl_id", "url") if earlier else None
         arriving = batch.select("crawl_id", "url", "depth").dropDuplicates(["crawl_id", "url"])
-        waiting = [batch_path(waiting_root, b) for b in range(batch_id) if os.path.exists(
-            os.path.join(batch_path(waiting_root, b), "_SUCCESS"))]
+        waiting = [batch_path(waiting_root, b) for b in range(batch_id) if path_exists(
+            spark, os.path.join(batch_path(waiting_root, b), "_SUCCESS"))]
         if waiting:
             arriving = arriving.unionByName(spark.read.parquet(*waiting).select("crawl_id", "url", "depth"))
             arriving = arriving.dropDuplicates(["crawl_id", "url"])
