@@ -6,7 +6,7 @@ that table on ``url``, applies the link rules with each crawl's own scope and
 exclusions, removes URLs the crawl has already admitted, admits the rest
 within the crawl's page budget and writes the round. The written rounds are
 the crawl's seen set and its restart point: a rerun continues after the last
-complete round. Only row counts reach the driver.
+complete round. Only row counts reach the Spark driver.
 """
 
 from __future__ import annotations
