@@ -4,21 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows broadcast to every executor for a lookup side. Lookup
-# sides are narrow (ids, a URL prefix), so this keeps a broadcast to tens of MB.
-BROADCAST_ROWS = 500_000
+# Largest estimated size, in bytes, of a lookup side sent to every executor.
+BROADCAST_BYTES = 32 << 20
 
+# What a row and a fixed-width field take in a hashed lookup table.
+ROW_BYTES = 32
+FIELD_BYTES = 8
 
-def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Size of ``df`` as a lookup table: its row count and the real lengths of its strings and arrays."""
+    width = F.lit(ROW_BYTES + FIELD_BYTES * len(df.columns)).cast("long")
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            width = width + F.coalesce(F.octet_length(f"`{field.name}`"), F.lit(0))
+        elif isinstance(field.dataType, T.ArrayType):
+            width = width + 2 * FIELD_BYTES * F.greatest(F.size(f"`{field.name}`"), F.lit(0))
+    return df.agg(F.sum(width)).first()[0] or 0
 
-def lookup_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its row count is proven small, else leave it to a shuffle join.
+
+def lookup_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` when its size is proven small, else leave it to a shuffle join.
 
     Above the bound the join falls back to a sort-merge join on its equality keys,
-    where adaptive execution splits skewed partitions.
+    where adaptive execution splits skewed partitions. ``df`` is read once more for
+    the check, so pass a table that is cheap to read.
     """
-    return F.broadcast(df) if small_enough(df, max_rows) else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
