@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import curve_shards, line_dedup, source_mix
+from larder.llm import contamination, curve_shards, language, line_dedup, shingle_join, source_mix, toxicity
 from larder.llm.work import written
 from larder.sources.tables import table_path
 
@@ -62,3 +62,46 @@ def metadata_shards(spark: SparkSession, table_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "curve",
     )
+
+
+def _fold(folds: int):
+    """Fold of a document: the checksum of its id as text, modulo the number of folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Toxicity of every document by a model trained on two thirds of them; the rest are held out."""
+    docs = _table(spark, table_dir, "documents")
+    held_out = _fold(3) == 1
+    model = toxicity.train(docs.where(~held_out), _table(spark, table_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Language of every document by dictionaries taken from four fifths of them; the rest are held out."""
+    docs = _table(spark, table_dir, "documents")
+    held_out = _fold(5) == 0
+    found = language.identify_language(docs, language.language_samples(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 85% or more on runs of four words."""
+    return shingle_join.similar_groups(_table(spark, table_dir, "documents"), width=4, percent=85)
+
+
+def benchmark_overlap(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per document, the words copied from benchmark items, those items, and whether that contaminates it."""
+    found = contamination.benchmark_matches(_table(spark, table_dir, "documents"), _table(spark, table_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        contamination.is_contaminated().alias("contaminated"),
+        "longest_words",
+        "longest_start",
+    )

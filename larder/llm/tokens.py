@@ -58,10 +58,13 @@ def text_groups(texts: pa.Array, most_bytes: int = PIECE) -> Iterator[tuple[int,
         row = end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray, first_bytes: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of several texts, with A-Z lower-cased, and each text's bounds among them.
 
-    ``is_word`` tells for every byte value whether it belongs to a word.
+    ``is_word`` tells for every byte value whether it belongs to a word. With
+    ``first_bytes``, only that many bytes of each word count.
     """
     hashes, starts, at = [], [], 0
     while at < len(data):
@@ -82,6 +85,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray) -> tu
         first[edges] |= inside[edges]
         last[edges - 1] |= inside[edges - 1]
         s, e = np.flatnonzero(first), np.flatnonzero(last)
+        if first_bytes:
+            e = np.minimum(e, s + first_bytes - 1)
         up, down = _powers(max(PIECE, len(low)))
         total = np.cumsum(_BYTE_VALUES[low] * up[: len(low)])
         before = np.where(s > 0, total[s - 1], np.uint64(0))
