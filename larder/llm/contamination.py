@@ -248,17 +248,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
         last = block == blocks - 1
         schema = ", ".join(f"{k} {v}" for k, v in (COLUMNS if last else COLUMNS | {"text": "string"}).items())
         found = found.mapInArrow(_search(spark.sparkContext.broadcast(windows), last), schema)
-    if blocks == 1:
-        n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, x: x - total)
-    else:  # runs of several blocks may overlap
-        runs = F.transform(
-            F.sequence(F.lit(0), F.size("hits") / 2 - 1), lambda i: F.struct(F.get("hits", 2 * i).alias("a"), F.get("hits", 2 * i + 1).alias("b"))
-        )
-        start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
-        step = lambda s, r: F.struct(
-            (s["n"] + F.greatest(r["b"] - F.greatest(r["a"], s["end"]), F.lit(0))).alias("n"), F.greatest(r["b"], s["end"]).alias("end")
-        )
-        n_hit = F.when(F.size("hits") == 0, F.lit(0)).otherwise(F.aggregate(F.array_sort(runs), start, step)["n"])
+    # Runs of hit words, which overlap if several blocks found them.
+    runs = F.transform(
+        F.sequence(F.lit(0), F.size("hits") - 2, F.lit(2)),
+        lambda i: F.struct(F.get("hits", i).alias("a"), F.get("hits", i + 1).alias("b")),
+    )
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
+    n_hit = F.aggregate(
+        F.array_sort(runs),
+        start,
+        lambda s, r: F.struct(
+            (s["n"] + F.greatest(r["b"] - F.greatest(r["a"], s["end"]), F.lit(0))).alias("n"),
+            F.greatest(r["b"], s["end"]).alias("end"),
+        ),
+    )["n"]
+    n_hit = F.when(F.size("hits") > 0, n_hit).otherwise(0)
     return found.select(
         "doc_id",
         "n_words",
