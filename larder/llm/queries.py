@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import contamination, curve_shards, language, line_dedup, shingle_join, source_mix, toxicity
+from larder.llm import (
+    contamination,
+    curve_shards,
+    language,
+    line_dedup,
+    page_templates,
+    shingle_join,
+    source_mix,
+    spot_fingerprints,
+    toxicity,
+    url_rules,
+)
 from larder.llm.work import written
 from larder.sources.tables import table_path
 
@@ -105,3 +116,29 @@ def benchmark_overlap(spark: SparkSession, table_dir: str) -> DataFrame:
         "longest_words",
         "longest_start",
     )
+
+
+# Rules for page URLs: host, path and verdict.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whether to allow or block every page by its URL, by fixed rules first and mined ones otherwise."""
+    return url_rules.judge_urls(_table(spark, table_dir, "pages"), _table(spark, table_dir, "labels"), URL_RULES)
+
+
+def text_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how near an edited copy and the next document come to it."""
+    return spot_fingerprints.compare_with_edits(_table(spark, table_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The main text of every page, without menus, notices and whatever its site repeats."""
+    found = page_templates.extract_main_text(_table(spark, table_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
