@@ -43,6 +43,10 @@ HEAD_CONTENT = frozenset("base basefont bgsound link meta noframes script style
 SCOPE = frozenset("applet caption html table td th marquee object template".split())
 LIST_SCOPE = SCOPE | {"ol", "ul"}
 BUTTON_SCOPE = SCOPE | {"button"}
+TABLE_PARTS = frozenset("caption col colgroup tbody td tfoot th thead tr".split())
+TABLE_SECTIONS = frozenset({"tbody", "thead", "tfoot"})
+CELLS = frozenset({"td", "th", "caption"})
+FOREIGN = frozenset({"svg", "math"})
 WHITESPACE = " \t\n\r\f"
 
 MARKER = None
@@ -104,6 +108,9 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        # Only drawings and formulas know elements that close themselves.
+        if self.stack and self.current.tag == tag and any(n.tag in FOREIGN for n in self.stack):
+            self.stack.pop()
 
     def handle_endtag(self, tag):
         self.end(tag)
@@ -365,9 +372,34 @@ class TreeBuilder(HTMLParser):
         else:
             self.stack.append(node)
 
+    def close_table_parts(self, stop):
+        """Close open elements up to one of ``stop``; a cell takes its open formatting with it."""
+        while self.current.tag not in stop:
+            if self.stack.pop().tag in CELLS:
+                while self.afe and self.afe.pop() is not MARKER:
+                    pass
+
+    def table_start(self, tag, attrs):
+        """Open a part of the innermost table, with the section and row it needs."""
+        if not self.in_scope("table", {"html", "template"}):
+            return
+        if tag in ("td", "th", "tr"):
+            self.close_table_parts({"table", *TABLE_SECTIONS} | ({"tr"} if tag != "tr" else set()))
+            if self.current.tag == "table":
+                self.insert("tbody")
+            if tag != "tr" and self.current.tag != "tr":
+                self.insert("tr")
+        else:
+            self.close_table_parts({"table", "colgroup"} if tag == "col" else {"table"})
+        self.insert(tag, attrs, push=tag != "col")
+        if tag in CELLS:
+            self.afe.append(MARKER)
+
     def body_start(self, tag, attrs):
-        if tag in ("html", "body", "head", "caption", "col", "colgroup", "frame",
-                   "tbody", "td", "tfoot", "th", "thead", "tr"):
+        if tag in ("html", "body", "head", "frame"):
+            return
+        if tag in TABLE_PARTS:
+            self.table_start(tag, attrs)
             return
         if tag in HEAD_CONTENT:
             self.raw_start(tag, attrs)
@@ -492,7 +524,13 @@ class TreeBuilder(HTMLParser):
             if self.in_scope("body"):
                 self.mode = "after body"
             return
-        if tag in BLOCK_END:
+        if tag == "table" or tag in TABLE_PARTS:
+            if self.in_scope(tag, {"html", "template"} if tag == "table" else {"html", "table", "template"}):
+                self.close_table_parts({tag})
+                if self.stack.pop().tag in CELLS:
+                    while self.afe and self.afe.pop() is not MARKER:
+                        pass
+        elif tag in BLOCK_END:
             if self.in_scope(tag):
                 self.implied_end()
                 self.pop_until({tag})
@@ -542,7 +580,7 @@ class TreeBuilder(HTMLParser):
 def build_tree(html: str) -> Node:
     """Return the document node of the HTML5 tree for ``html``."""
     builder = TreeBuilder()
-    builder.feed(html)
+    builder.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
     builder.close()
     return builder.doc
 

@@ -72,29 +72,33 @@ def stream_store(spark: SparkSession, table_dir: str) -> DataFrame:
 def stream_latency(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latency report over session timelines kept current by a stream of the event log.
 
-    After the log is consumed, one marker row past the newest event moves the
-    watermark beyond every open session, so all sessions are closed and
+    Events may arrive in any order, however the log is split into files: the
+    allowed lateness is the time the whole log spans, so every event reaches its
+    session. After the log is consumed, one marker row past the newest event moves
+    the watermark beyond every open session, so all sessions are closed and
     appended before the report is read.
     """
     out = work_dir(spark, "stream-latency")
-    events_glob = _table_glob(table_dir, "stage_events")
-    events = pipeline.file_stream(spark, events_glob, schemas.STAGE_EVENTS)
+    events = pipeline.file_stream(spark, _table_glob(table_dir, "stage_events"), schemas.STAGE_EVENTS)
     closing_dir = os.path.join(out, "closing")
     make_dirs(spark, closing_dir)
     closing = pipeline.file_stream(spark, closing_dir, schemas.STAGE_EVENTS)
     sink = os.path.join(out, "timelines")
     checkpoint = os.path.join(out, "checkpoint")
-    pipeline.latency_stream(events, closing, sink, checkpoint)
-    newest = inputs.stage_events(spark, table_dir).agg(F.max("ts_ns").alias("m"))
+    log = inputs.stage_events(spark, table_dir).agg(F.min("ts_ns").alias("oldest"), F.max("ts_ns").alias("newest"))
+    span = log.first()
+    seconds = ((span["newest"] or 0) - (span["oldest"] or 0)) // 1_000_000_000 + 1
+    lateness = f"{seconds} seconds"
+    pipeline.latency_stream(events, closing, sink, checkpoint, lateness)
     # Past the last session's end by the gap, the allowed lateness and one more second.
-    gap_and_lateness_ns = (1 + 2) * 3_600 * 1_000_000_000 + 1_000_000_000
-    newest.select(
+    after = (seconds + 3_600 + 1) * 1_000_000_000
+    log.select(
         F.lit(pipeline.CLOSING_EVENT).alias("event"), F.lit(-1).cast("long").alias("task_id"),
-        (F.col("m") + F.lit(gap_and_lateness_ns)).alias("ts_ns"),
+        (F.col("newest") + F.lit(after)).alias("ts_ns"),
     ).write.mode("overwrite").parquet(os.path.join(closing_dir, "marker"))
     # One batch carries the marker and moves the watermark; the next emits what it closed.
     pipeline.latency_stream(events, pipeline.file_stream(spark, os.path.join(closing_dir, "*"), schemas.STAGE_EVENTS),
-                            sink, checkpoint)
+                            sink, checkpoint, lateness)
     timelines = spark.read.parquet(sink)
     return metrics.stage_latency_report(timelines)
 

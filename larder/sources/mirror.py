@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 import sys
-import uuid
+from urllib.parse import urlsplit
 
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,23 +58,27 @@ def manifest(pages: DataFrame) -> DataFrame:
 
 
 def _write_partition(root: str):
+    """Write rows of ``path, html`` under ``root``, a local path or the URI of any store pyarrow can open."""
+
     def write(rows):
+        parts = urlsplit(root)
+        if parts.scheme in ("", "file"):
+            store, base = fs.LocalFileSystem(), parts.path
+        else:
+            store, base = fs.FileSystem.from_uri(root)
         for row in rows:
-            target = os.path.join(root, row.path)
-            folder = os.path.dirname(target)
-            os.makedirs(folder, exist_ok=True)
-            temp = os.path.join(folder, f".{os.path.basename(target)}.{uuid.uuid4().hex}.part")
-            with open(temp, "w", encoding="utf-8") as fh:
-                fh.write(row.html)
-            os.replace(temp, target)
+            target = f"{base.rstrip('/')}/{row.path}"
+            store.create_dir(os.path.dirname(target), recursive=True)
+            with store.open_output_stream(target) as out:
+                out.write(row.html.encode())
+
     return write
 
 
 def write_mirror(pages: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
     """Write one file per safe path under ``root`` and return the manifest of written paths.
 
-    Files are replaced atomically, so a rerun or a retried task overwrites with
-    the same bytes. Rows are spread by path, so no task holds one host's pages.
+    A rerun or a retried task overwrites its files with the same bytes. Rows are spread by path, so no task holds one host's pages.
     ``root`` must be on storage every executor shares.
     """
     rows = manifest(pages).where("safe")

@@ -21,7 +21,6 @@ from larder.session import path_exists
 from larder.sources import mirror
 
 SESSION_GAP = "1 hour"
-LATENESS = "2 hours"
 # Event name of the marker row that moves the watermark past the last sessions.
 CLOSING_EVENT = "watermark_close"
 
@@ -88,12 +87,12 @@ def event_time(events: DataFrame) -> DataFrame:
     return events.withColumn("ts", F.timestamp_micros(F.floor(F.col("ts_ns").cast("decimal(20,0)") / 1000).cast("long")))
 
 
-def session_timelines(events: DataFrame, gap: str = SESSION_GAP, lateness: str = LATENESS) -> DataFrame:
+def session_timelines(events: DataFrame, lateness: str, gap: str = SESSION_GAP) -> DataFrame:
     """Per task, sessions of events no more than ``gap`` apart, each as a seven-stage timeline.
 
     The watermark bounds the state: a session is emitted once the watermark
-    passes its end, and events later than ``lateness`` behind the newest event
-    may be dropped.
+    passes its end. ``lateness`` must cover the latest arrival, as events further
+    behind the newest one are dropped.
     """
     timed = event_time(events).withWatermark("ts", lateness)
     aggs = [F.min(F.when(F.col("event") == name, F.col("ts_ns"))).alias(col)
@@ -104,17 +103,15 @@ def session_timelines(events: DataFrame, gap: str = SESSION_GAP, lateness: str =
     )
 
 
-def latency_stream(events: DataFrame, closing: DataFrame, sink: str, checkpoint: str) -> None:
+def latency_stream(events: DataFrame, closing: DataFrame, sink: str, checkpoint: str, lateness: str) -> None:
     """Append every closed session timeline to ``sink``.
 
     ``closing`` is a second stream of marker rows; the watermark follows the
     later of the two streams, so a marker past the last event closes every
-    open session.
+    open session. ``lateness`` is how far behind the newest event one may arrive.
     """
-    spark = events.sparkSession
-    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
     both = events.select("event", "task_id", "ts_ns").unionByName(closing.select("event", "task_id", "ts_ns"))
-    timelines = session_timelines(both).where(F.col("events") > 0)
+    timelines = session_timelines(both, lateness).where(F.col("events") > 0)
     run_until_drained(timelines.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
 
 

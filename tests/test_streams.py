@@ -83,7 +83,15 @@ def test_sessions_split_on_gaps(spark):
     rows = [(name, 5, base + i * 1000) for i, name in enumerate(schemas.STAGES)]
     rows += [(schemas.STAGES[0], 5, base + 2 * hour)]
     events = spark.createDataFrame(rows, "event string, task_id long, ts_ns long")
-    sessions = pipeline.session_timelines(events).collect()
+    sessions = pipeline.session_timelines(events, "2 hours").collect()
     assert len(sessions) == 2
     full = [s for s in sessions if s.t7_ns is not None]
     assert len(full) == 1 and full[0].t1_ns == base and full[0].events == 7
+
+
+def test_latency_is_the_same_from_one_file_and_from_four(spark, sf001, tmp_path):
+    events = spark.read.parquet(os.path.join(sf001, "stage_events.parquet"))
+    events.repartition(4).write.parquet(str(tmp_path / "stage_events.parquet"))
+    want = rows_of(stream_jobs.stream_latency(spark, sf001))
+    assert len(want) == 7
+    assert rows_of(stream_jobs.stream_latency(spark, str(tmp_path))) == want
