@@ -93,5 +93,5 @@ def document_copies(docs: DataFrame, weights: tuple = WEIGHTS, most_repeats: int
 def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it; the columns stay as they are."""
     copies = written(document_copies(docs, weights, most_repeats).select("doc_id", "copies").distinct(), "mix-copies")
-    picked = docs.join(lookup_side(copies.select(F.col("doc_id").alias("_id"), "copies")), F.col("doc_id") == F.col("_id"))
-    return picked.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(docs.columns)
+    picked = docs.join(lookup_side(copies.select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))), F.col("doc_id") == F.col("_id"))
+    return picked.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))).select(docs.columns)
