@@ -93,11 +93,7 @@ def refused_paths(pages: DataFrame) -> DataFrame:
 
 
 def lookup_snapshot(frontier: DataFrame, pages: DataFrame) -> DataFrame:
-    """Frontier rows with the current stored row of their URL (any crawl), or 'not found'.
-
-    Only key and version columns are reduced; the body is joined once, on the
-    winning load.
-    """
+    """Frontier rows with the current stored row of their URL (any crawl), or 'not found'."""
     current = pagestore.current_rows(pages, ["url"], ["task_id", "http_status", "html", "fetch_error"]).select(
         "url", F.col("task_id").alias("store_task_id"), F.col("http_status").alias("_status"),
         F.col("html").alias("_html"), F.col("fetch_error").alias("_error"), F.lit(True).alias("_hit"),
