@@ -13,6 +13,8 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # A mined rule must hold for this share of the labelled pages, and be right this often.
 LEAST_SUPPORT = 0.002
+# Nor does it count below so many pages, where every combination of tokens would be frequent.
+LEAST_PAGES = 10
 LEAST_CONFIDENCE = 0.6
 
 LOW_QUALITY = "=low"
@@ -73,7 +75,9 @@ def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence:
     baskets = labelled.where("url is not null and quality is not null").select(
         F.concat(url_tokens(F.col("url")), F.when(F.col("quality") == 0, F.array(F.lit(LOW_QUALITY))).otherwise(F.array())).alias("items")
     )
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(written(baskets, "url-baskets"))
+    baskets = written(baskets, "url-baskets")
+    support = min(1.0, max(support, LEAST_PAGES / max(baskets.count(), 1)))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = written(
         model.associationRules.where(F.col("consequent") == F.array(F.lit(LOW_QUALITY))).select(
             F.array_sort("antecedent").alias("tokens"), "confidence", "support"
