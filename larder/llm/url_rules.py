@@ -6,6 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.columns import computed_once
 from larder.llm.work import written
 from larder.operators.joins import lookup_side
 
@@ -119,9 +120,9 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str,
     mined = mine_rules(pages.select("page_id", "url").join(quality, "page_id"))
     matched = written(match_rules(pages, mined), "url-matches").withColumnRenamed("url", "_url")
     host, path = url_host(F.col("url")), url_path(F.col("url"))
-    listed = pages.select("page_id", "url", host.alias("host"), path.alias("path")).withColumn(
-        "listed", listed_rule(F.col("host"), F.col("path"), rules)
-    )
+    # Every rule reads the host and the path, so both are computed before the rules.
+    parts = computed_once(pages.select("page_id", "url", host.alias("host"), path.alias("path")))
+    listed = computed_once(parts.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules)))
     return listed.join(lookup_side(matched), F.col("url") == F.col("_url"), "left").select(
         "page_id",
         "host",
