@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.frontier import rank_within
+from larder.operators.joins import lookup_side
 from larder.schemas import STAGES
 
 STAGE_COLUMNS = [f"t{i}_ns" for i in range(1, 8)]
@@ -226,3 +228,54 @@ def latency_percentiles(timelines: DataFrame, accuracy: int = 10_000) -> DataFra
         F.get(F.col("q"), 2).alias("p99_ms"),
         "tasks",
     )
+
+
+def loader_forecast(timelines: DataFrame, loaders: tuple[int, ...] = (1, 2, 4, 8, 16),
+                    block: int = 100_000) -> DataFrame:
+    """Waits in the link queue if ``n`` loaders had shared the recorded tasks, one row per ``n``.
+
+    Tasks are dealt to the loaders in turn, in the order they were queued; a loader
+    starts a task when it is queued or when the loader is free, whichever is later.
+    The queue is replayed in blocks of consecutive tasks: a running sum and a running
+    maximum give the waits within a block, and one row per block and loader carries
+    the time the loader becomes free into the next. So even a single loader's queue
+    is spread over many tasks.
+    """
+    queued = timelines.dropna(subset=["t1_ns", "t2_ns", "t3_ns"]).select(
+        F.lit(0).alias("queue"), "task_id", F.col("t1_ns").alias("asked"),
+        F.greatest(F.col("t3_ns") - F.col("t2_ns"), F.lit(0)).alias("busy"),
+    )
+    place = F.col("rank") - 1
+    dealt = (
+        rank_within(queued, "queue", ["asked", "task_id"])
+        .select("asked", "busy", "rank", F.floor(place / block).alias("block"),
+                F.explode(F.array(*map(F.lit, loaders))).alias("loaders"))
+        .withColumn("loader", place % F.col("loaders"))
+    )
+    key = ["loaders", "loader", "block"]
+    order = Window.partitionBy(*key).orderBy("rank")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    # A task starts at ``peak + before``: the work before it, counted from the last idle moment.
+    replay = dealt.withColumn("before", F.coalesce(F.sum("busy").over(earlier), F.lit(0)).cast("decimal(30,0)"))
+    replay = replay.withColumn("lead", F.col("asked") - F.col("before")).withColumn(
+        "peak", F.max("lead").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    blocks = replay.groupBy(*key).agg(F.sum(F.col("busy").cast("decimal(20,0)")).alias("work"), F.max("lead").alias("top"))
+    past = Window.partitionBy("loaders", "loader").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    done = blocks.withColumn("done", F.coalesce(F.sum("work").over(past), F.lit(0)).cast("decimal(30,0)"))
+    free = done.select(*key, (F.max(F.col("top") - F.col("done")).over(past) + F.col("done")).alias("free_at"))
+    start = F.greatest("peak", "free_at") + F.col("before")
+    waits = replay.join(lookup_side(free), key).select("loaders", (start - F.col("asked")).cast("decimal(30,0)").alias("wait"))
+    to_ms = lambda total: total.cast("double") / NS_PER_MS
+    figures = waits.groupBy("loaders").agg(
+        F.count("*").alias("tasks"), F.count(F.when(F.col("wait") > 0, 1)).alias("delayed_tasks"),
+        (to_ms(F.sum("wait")) / F.count("*")).alias("mean_wait_ms"), to_ms(F.max("wait")).alias("max_wait_ms"),
+    )
+    busiest = blocks.groupBy("loaders", "loader").agg(F.sum("work").alias("work")).groupBy("loaders").agg(
+        to_ms(F.max("work")).alias("busiest_ms")
+    )
+    every = timelines.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, loaders))).alias("loaders"))
+    return every.join(figures, "loaders", "left").join(busiest, "loaders", "left").select(
+        "loaders", F.coalesce("tasks", F.lit(0)).alias("tasks"),
+        F.coalesce("delayed_tasks", F.lit(0)).alias("delayed_tasks"), "mean_wait_ms", "max_wait_ms", "busiest_ms",
+    )

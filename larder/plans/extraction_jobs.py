@@ -121,8 +121,11 @@ def extract_recipes(spark: SparkSession, table_dir: str) -> DataFrame:
     Each run writes into a folder of its own and replaces what it writes, so a
     rerun never duplicates records.
     """
-    recipes, rejects = extract.validate_recipes(_candidates(spark, table_dir))
     out = work_dir(spark, "recipes")
+    # Written once, so that pages are parsed once for both tables.
+    candidates = os.path.join(out, "candidates")
+    _candidates(spark, table_dir).write.parquet(candidates)
+    recipes, rejects = extract.validate_recipes(spark.read.parquet(candidates))
     recipe_store.write_recipes(recipes, os.path.join(out, "recipes"))
     rejects.write.mode("overwrite").parquet(os.path.join(out, "rejects"))
     return recipe_store.read_recipes(spark, os.path.join(out, "recipes"))
@@ -134,11 +137,10 @@ def _records(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def write_recipes(spark: SparkSession, table_dir: str, fmt: str = "json") -> DataFrame:
-    """Recipes written to a folder as JSON lines (or Parquet), twice, and read back once."""
+    """Recipes written to a folder as JSON lines (or Parquet) and read back."""
     folder = os.path.join(work_dir(spark, "recipe-files"), "recipes")
     records = _records(spark, table_dir).select(*RECIPE_COLUMNS)
     recipe_store.write_recipes(records, folder, fmt)
-    recipe_store.write_recipes(records, folder, fmt)
     return recipe_store.read_recipes(spark, folder, fmt)
 
 

@@ -234,6 +234,11 @@ def stage_latency_percentiles(spark: SparkSession, table_dir: str) -> DataFrame:
     return metrics.latency_percentiles(_timelines(spark, table_dir))
 
 
+def loader_count_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How long tasks would have waited in the link queue with 1, 2, 4, 8 and 16 loaders."""
+    return metrics.loader_forecast(metrics.task_timelines(inputs.stage_events(spark, table_dir)))
+
+
 def record_stage_events(spark: SparkSession, table_dir: str) -> DataFrame:
     """Timelines turned back into event rows, appended to an event log folder."""
     log = os.path.join(work_dir(spark, "event-log"), "stage_events")

@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.operators import frontier, links, pagestore
+from larder.operators import frontier, importance, links, pagestore
 from larder.operators.joins import lookup_side
 from larder.plans import inputs
 from larder.session import work_dir
+from larder.sources import http
 
 LINK_KEY = ["task_id", "pos", "url"]
 
@@ -222,3 +223,17 @@ def distinct_urls_estimate(spark: SparkSession, table_dir: str) -> DataFrame:
     return stored.join(linked, "crawl_id", "left").select(
         "crawl_id", "stored_urls", F.coalesce("linked_urls", F.lit(0)).alias("linked_urls")
     )
+
+
+def page_importance(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Score of every linking or linked page within its crawl, and whether the store has it."""
+    stored = inputs.pages(spark, table_dir).select("url").distinct().withColumn("_stored", F.lit(True))
+    scores = importance.page_importance(page_links(spark, table_dir))
+    return scores.join(stored, "url", "left").select(
+        "crawl_id", "url", "score", F.coalesce("_stored", F.lit(False)).alias("stored")
+    )
+
+
+def host_load_plan(spark: SparkSession, table_dir: str, host_buckets: int = http.HOST_BUCKETS) -> DataFrame:
+    """Requests per host and fetch bucket of the URLs that the page limits admit next."""
+    return http.load_plan(apply_page_limit(spark, table_dir), host_buckets)

@@ -1,7 +1,7 @@
 """Loading frontier URLs over HTTP, one request per URL, failures kept as rows.
 
-Rows are spread by host with a salt, so one large site is fetched by several
-tasks at once while each task keeps one connection pool. Bodies are returned
+Each host's URLs are dealt to a set number of buckets that are fetched side by
+side, which is how many requests a site gets at once. Bodies are returned
 whatever the status; a failed request becomes a row with ``error`` set. The
 transport is a plain callable, so tests and offline runs can inject their own.
 """
@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # (url, timeout seconds) -> (status, body); raises on a failed request.
 Transport = Callable[[str, float], tuple[int, str]]
 
+# Requests that one host gets at the same time.
+HOST_BUCKETS = 4
+# Pages handed on at once, so that a task holds few bodies in memory.
+PAGES_AT_ONCE = 64
+
 FETCHED = T.StructType([
     T.StructField("crawl_id", T.LongType()),
     T.StructField("task_id", T.LongType()),
@@ -49,22 +54,44 @@ def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
+def fetch_bucket(host_buckets: int) -> Column:
+    """Bucket of a request among its host's, from its crawl and URL alone, so that retries agree."""
+    return F.pmod(F.xxhash64("crawl_id", "url"), F.lit(host_buckets)).cast("int")
+
+
+def load_plan(frontier: DataFrame, host_buckets: int = HOST_BUCKETS) -> DataFrame:
+    """``host, bucket, urls, host_urls``: how the requests of ``frontier`` fall into the buckets of each host.
+
+    Every bucket has a row, also an empty one. URLs without a host are left out.
+    """
+    hosts = urls.with_absolute_url(frontier.select("crawl_id", "url"), "url", "_parsed").select(
+        F.lower(urls.url_host(F.col("_parsed"))).alias("host"), fetch_bucket(host_buckets).alias("bucket")
+    )
+    counts = [F.count(F.when(F.col("bucket") == b, 1)) for b in range(host_buckets)]
+    return (
+        hosts.where("host <> ''").groupBy("host")
+        .agg(F.count("*").alias("host_urls"), F.array(*counts).alias("_counts"))
+        .select("host", F.posexplode("_counts").alias("bucket", "urls"), "host_urls")
+    )
+
+
 def fetch_pages(frontier: DataFrame, transport: Transport | None = None, timeout: float = 10.0,
-                salt: int = 4, partitions: int | None = None) -> DataFrame:
+                host_buckets: int = HOST_BUCKETS, partitions: int | None = None) -> DataFrame:
     """Load ``frontier`` (crawl_id, task_id, url, depth) and return one row per URL.
 
     Apply filters and the page limit before this step: the optimizer cannot
-    push them through the Python call.
+    push them through the Python call. ``host_buckets`` bounds the requests a host
+    gets at the same time.
     """
     call = transport or urllib_transport
     n = partitions or int(frontier.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = frontier.select("crawl_id", "task_id", "url", "depth").repartition(
-        n, urls.url_host(F.col("url")), F.pmod(F.xxhash64("url"), F.lit(salt))
+        n, urls.url_host(F.col("url")), fetch_bucket(host_buckets)
     )
 
     def load(batches):
-        for batch in batches:
-            rows = batch.to_pylist()
+        for part in (b.slice(i, PAGES_AT_ONCE) for b in batches for i in range(0, b.num_rows, PAGES_AT_ONCE)):
+            rows = part.to_pylist()
             out = {name: [] for name in FETCHED.fieldNames()}
             for row in rows:
                 status, body, error = None, None, None
