@@ -24,6 +24,10 @@ from larder.profiles import RECIPE_PROFILE, SiteProfile
 from larder.session import path_exists, remove_file
 
 ADMITTED_COLUMNS = ["crawl_id", "url", "depth", "loaded", "task_id"]
+LOADED_COLUMNS = ["crawl_id", "task_id", "url", "depth", "http_status", "html", "fetch_error"]
+
+# Frontier rows -> the same rows with what loading each URL gave.
+Loader = Callable[[DataFrame], DataFrame]
 
 
 def current_parsed(pages: DataFrame, profile: SiteProfile = RECIPE_PROFILE) -> DataFrame:
@@ -156,15 +160,7 @@ def crawl(spark: SparkSession, crawls: DataFrame, exclusions: DataFrame, graph:
         found = expand(front, anchors, crawls, exclusions).select("crawl_id", "url", "depth").dropDuplicates(
             ["crawl_id", "url"]
         )
-        fresh = found.join(seen.select("crawl_id", "url"), ["crawl_id", "url"], "left_anti")
-        used = seen.groupBy("crawl_id").agg(F.count("*").alias("used"))
-        budgets = limits.join(used, "crawl_id", "left").select(
-            "crawl_id", "page_limit", F.coalesce("used", F.lit(0)).alias("used")
-        )
-        # One row per crawl, read several times by the admission step.
-        budget_path = os.path.join(state_dir, "budgets", f"depth={depth + 1:05d}")
-        budgets.write.mode("overwrite").parquet(budget_path)
-        admitted = admit_fresh(fresh, spark.read.parquet(budget_path))
+        admitted = _admit_next(found, seen, limits, _budget_path(state_dir, depth + 1))
         round_rows = _with_load_state(admitted, graph)
         _write_round(spark, round_rows, state_dir, depth + 1, seen)
         depths.append(depth + 1)
@@ -173,6 +169,56 @@ def crawl(spark: SparkSession, crawls: DataFrame, exclusions: DataFrame, graph:
     return _read_rounds(spark, state_dir, depths)
 
 
+def _budget_path(state_dir: str, depth: int) -> str:
+    return os.path.join(state_dir, "budgets", f"depth={depth:05d}")
+
+
+def _admit_next(found: DataFrame, seen: DataFrame, limits: DataFrame, budget_path: str) -> DataFrame:
+    """The URLs of ``found`` that are not in ``seen`` and fit into what the page limits leave."""
+    fresh = found.join(seen.select("crawl_id", "url"), ["crawl_id", "url"], "left_anti")
+    used = seen.groupBy("crawl_id").agg(F.count("*").alias("used"))
+    budgets = limits.join(used, "crawl_id", "left").select("crawl_id", "page_limit", F.coalesce("used", F.lit(0)).alias("used"))
+    # One row per crawl, read several times by the admission step.
+    budgets.write.mode("overwrite").parquet(budget_path)
+    return admit_fresh(fresh, found.sparkSession.read.parquet(budget_path))
+
+
+def crawl_live(spark: SparkSession, crawls: DataFrame, exclusions: DataFrame, load: Loader, state_dir: str) -> DataFrame:
+    """Crawl breadth first, getting every page from ``load``; returns the ``LOADED_COLUMNS`` of all admitted URLs.
+
+    ``load`` turns frontier rows (crawl_id, task_id, url, depth) into one row each with
+    ``http_status, html, fetch_error`` added. Links come only from the bodies it
+    returns; a failed load uses up page limit and gives no links. A round's frontier
+    is written before it is loaded and its pages after, so a crawl that is started
+    again with the same ``state_dir`` goes on with the first round not fully stored.
+    """
+    crawls = _pinned(spark, crawls.select("crawl_id", "url", "scope_prefix", "page_limit"), os.path.join(state_dir, "crawls"))
+    exclusions = _pinned(spark, exclusions.select("crawl_id", "prefix"), os.path.join(state_dir, "exclusions"))
+    depth = len(completed_rounds(spark, state_dir))
+    while True:
+        rounds = [_round_path(state_dir, d) for d in range(depth)]
+        if not rounds:
+            admitted = crawls.select("crawl_id", "url", F.lit(0).alias("depth"))
+        else:
+            last = spark.read.parquet(rounds[-1])
+            if last.isEmpty():
+                return spark.read.parquet(*rounds).select(*LOADED_COLUMNS)
+            anchors = pagestore.spread_for_parsing(last.where("html is not null")).select(
+                "crawl_id", F.col("url").alias("src_url"), page_dom(F.col("html"), None, anchors=True).alias("_dom")
+            ).select("crawl_id", "src_url", F.explode("_dom.hrefs").alias("href"))
+            found = links.kept_links(anchors, crawls, exclusions).select(
+                "crawl_id", "url", F.lit(depth).alias("depth")
+            ).dropDuplicates(["crawl_id", "url"])
+            seen = spark.read.parquet(*rounds).select("crawl_id", "url")
+            admitted = _admit_next(found, seen, crawls.select("crawl_id", "page_limit"), _budget_path(state_dir, depth))
+        tasks = admitted.select(
+            "crawl_id", frontier.task_id_for(F.col("crawl_id"), F.col("url")).alias("task_id"), "url", "depth"
+        )
+        asked = _pinned(spark, tasks, os.path.join(state_dir, "asked", f"depth={depth:05d}"))
+        load(asked).select(*LOADED_COLUMNS).write.mode("overwrite").parquet(_round_path(state_dir, depth))
+        depth += 1
+
+
 def _write_round(spark: SparkSession, rows: DataFrame, state_dir: str, depth: int, seen: DataFrame | None) -> None:
     """Write one round, then check its task ids on the written files.
 

@@ -11,6 +11,7 @@ from larder.operators import crawl, frontier, metrics
 from larder.plans import inputs
 from larder.schemas import RECIPE_COLUMNS
 from larder.session import checkpoint_root, file_fingerprint, path_exists, work_dir
+from larder.sources import mirror
 from larder.sources.tables import table_path
 
 
@@ -54,6 +55,21 @@ def crawl_site(spark: SparkSession, table_dir: str) -> DataFrame:
     return run_crawl(spark, table_dir)
 
 
+def crawl_live_pages(spark: SparkSession, table_dir: str, load: crawl.Loader | None = None,
+                     state_dir: str | None = None) -> DataFrame:
+    """Crawl every requested site by loading each admitted page, and return what was loaded.
+
+    ``load`` gets the pages: ``http.http_loader()`` asks the live sites; by default the
+    stored pages answer. Pass the ``state_dir`` of a stopped crawl to go on with it.
+    """
+    load = load or mirror.snapshot_loader(inputs.pages(spark, table_dir))
+    loaded = crawl.crawl_live(
+        spark, inputs.seeds(spark, table_dir), inputs.exclusions(spark, table_dir), load,
+        state_dir or work_dir(spark, "live-crawl"),
+    )
+    return loaded.select("crawl_id", "url", "depth", "http_status", "html", "fetch_error")
+
+
 def crawl_depth_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Admitted and loaded pages of each crawl at every depth."""
     return run_crawl(spark, table_dir).groupBy("crawl_id", "depth").agg(

@@ -119,3 +119,10 @@ def fetch_pages(frontier: DataFrame, transport: Transport | None = None, timeout
             })
 
     return spread.mapInArrow(load, FETCHED)
+
+
+def http_loader(transport: Transport | None = None, timeout: float = 10.0) -> Callable[[DataFrame], DataFrame]:
+    """A page loader for crawls that asks the live sites."""
+    return lambda frontier: fetch_pages(frontier, transport, timeout).withColumnsRenamed(
+        {"status": "http_status", "error": "fetch_error"}
+    )

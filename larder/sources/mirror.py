@@ -9,6 +9,7 @@ into error rows rather than failures.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 import sys
 from urllib.parse import urlsplit
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import urls
 from larder.operators import pagestore
+from larder.operators.joins import lookup_side
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -108,6 +110,16 @@ def lookup_snapshot(frontier: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_loader(pages: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A page loader for crawls that answers from stored pages instead of the live sites."""
+
+    def load(frontier: DataFrame) -> DataFrame:
+        asked = lookup_side(frontier.select("url").distinct())
+        return lookup_snapshot(frontier, pages.join(asked, "url", "left_semi")).withColumnRenamed("error", "fetch_error")
+
+    return load
+
+
 def read_tree(spark: SparkSession, frontier: DataFrame, root: str) -> DataFrame:
     """Frontier rows with the body of their mirror file, or 'not found' when it is absent."""
     files = (

@@ -11,6 +11,7 @@ from collections import deque
 import pytest
 
 from larder.plans import crawl_jobs, inputs
+from larder.sources import http, mirror
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -136,6 +137,47 @@ def test_unreachable_and_restart(spark, store):
     assert first == again
 
 
+def test_live_crawl_loads_pages_through_a_transport(spark, store):
+    bodies = {url: None if failed else _page(hrefs) for url, (hrefs, failed) in SITE.items()}
+
+    def answer(url, timeout):
+        if url not in bodies:
+            return 404, ""
+        if bodies[url] is None:
+            raise TimeoutError("no answer")
+        return 200, bodies[url]
+
+    rows = crawl_jobs.crawl_live_pages(spark, store, http.http_loader(answer)).where("crawl_id = 1").collect()
+    want = _bfs("https://a.example/r/", "https://a.example/r", ["https://a.example/r/promo"], 0)
+    assert sorted((r.url, r.depth) for r in rows) == sorted(want)
+    by_url = {r.url: r for r in rows}
+    failed = by_url["https://a.example/r/3"]
+    assert (failed.http_status, failed.html, failed.fetch_error) == (None, None, "TimeoutError: no answer")
+    assert by_url["https://a.example/r/8"].http_status == 404
+
+
+def test_stopped_live_crawl_goes_on_without_loading_again(spark, store, tmp_path):
+    stored, asked = mirror.snapshot_loader(inputs.pages(spark, store)), []
+
+    def loader(stop_at):
+        def load(frontier):
+            depths = {r.depth for r in frontier.collect()}
+            if stop_at in depths:
+                raise RuntimeError("stopped")
+            asked.extend(depths)
+            return stored(frontier)
+
+        return load
+
+    with pytest.raises(RuntimeError):
+        crawl_jobs.crawl_live_pages(spark, store, loader(2), str(tmp_path))
+    assert asked == [0, 1]
+    rows = crawl_jobs.crawl_live_pages(spark, store, loader(None), str(tmp_path)).collect()
+    assert asked == list(range(len(asked))) and len(asked) > 2
+    site = crawl_jobs.crawl_site(spark, store).collect()
+    assert sorted((r.crawl_id, r.url, r.depth) for r in rows) == sorted((r.crawl_id, r.url, r.depth) for r in site)
+
+
 def test_recipe_yield_adds_up_to_summary(spark, sf001):
     by_depth = crawl_jobs.crawl_recipe_yield(spark, sf001).groupBy("crawl_id").sum("admitted", "loaded", "recipes", "rejected")
     got = sorted(tuple(r) for r in by_depth.collect())
