@@ -160,7 +160,7 @@ def crawl(spark: SparkSession, crawls: DataFrame, exclusions: DataFrame, graph:
         found = expand(front, anchors, crawls, exclusions).select("crawl_id", "url", "depth").dropDuplicates(
             ["crawl_id", "url"]
         )
-        admitted = _admit_next(found, seen, limits, _budget_path(state_dir, depth + 1))
+        admitted = _admit_next(found, seen, limits, state_dir, depth + 1)
         round_rows = _with_load_state(admitted, graph)
         _write_round(spark, round_rows, state_dir, depth + 1, seen)
         depths.append(depth + 1)
@@ -169,18 +169,19 @@ def crawl(spark: SparkSession, crawls: DataFrame, exclusions: DataFrame, graph:
     return _read_rounds(spark, state_dir, depths)
 
 
-def _budget_path(state_dir: str, depth: int) -> str:
-    return os.path.join(state_dir, "budgets", f"depth={depth:05d}")
+def _admit_next(found: DataFrame, seen: DataFrame, limits: DataFrame, state_dir: str, depth: int) -> DataFrame:
+    """The URLs of ``found`` that are not in ``seen`` and fit into what the page limits leave.
 
-
-def _admit_next(found: DataFrame, seen: DataFrame, limits: DataFrame, budget_path: str) -> DataFrame:
-    """The URLs of ``found`` that are not in ``seen`` and fit into what the page limits leave."""
+    Admission reads the new URLs and the budgets several times, so both are written first.
+    """
+    spark, name = found.sparkSession, f"depth={depth:05d}"
     fresh = found.join(seen.select("crawl_id", "url"), ["crawl_id", "url"], "left_anti")
     used = seen.groupBy("crawl_id").agg(F.count("*").alias("used"))
     budgets = limits.join(used, "crawl_id", "left").select("crawl_id", "page_limit", F.coalesce("used", F.lit(0)).alias("used"))
-    # One row per crawl, read several times by the admission step.
-    budgets.write.mode("overwrite").parquet(budget_path)
-    return admit_fresh(fresh, found.sparkSession.read.parquet(budget_path))
+    return admit_fresh(
+        _pinned(spark, fresh, os.path.join(state_dir, "fresh", name)),
+        _pinned(spark, budgets, os.path.join(state_dir, "budgets", name)),
+    )
 
 
 def crawl_live(spark: SparkSession, crawls: DataFrame, exclusions: DataFrame, load: Loader, state_dir: str) -> DataFrame:
@@ -204,13 +205,13 @@ def crawl_live(spark: SparkSession, crawls: DataFrame, exclusions: DataFrame, lo
             if last.isEmpty():
                 return spark.read.parquet(*rounds).select(*LOADED_COLUMNS)
             anchors = pagestore.spread_for_parsing(last.where("html is not null")).select(
-                "crawl_id", F.col("url").alias("src_url"), page_dom(F.col("html"), None, anchors=True).alias("_dom")
-            ).select("crawl_id", "src_url", F.explode("_dom.hrefs").alias("href"))
-            found = links.kept_links(anchors, crawls, exclusions).select(
-                "crawl_id", "url", F.lit(depth).alias("depth")
-            ).dropDuplicates(["crawl_id", "url"])
+                "crawl_id", (F.col("depth") + 1).alias("depth"), page_dom(F.col("html"), None, anchors=True).alias("_dom")
+            ).select("crawl_id", "depth", F.explode("_dom.hrefs").alias("href")).distinct()
+            found = links.kept_links(anchors, crawls, exclusions).select("crawl_id", "url", "depth").dropDuplicates(
+                ["crawl_id", "url"]
+            )
             seen = spark.read.parquet(*rounds).select("crawl_id", "url")
-            admitted = _admit_next(found, seen, crawls.select("crawl_id", "page_limit"), _budget_path(state_dir, depth))
+            admitted = _admit_next(found, seen, crawls.select("crawl_id", "page_limit"), state_dir, depth)
         tasks = admitted.select(
             "crawl_id", frontier.task_id_for(F.col("crawl_id"), F.col("url")).alias("task_id"), "url", "depth"
         )

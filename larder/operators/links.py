@@ -80,7 +80,7 @@ def with_resolved(df: DataFrame) -> DataFrame:
     href must parse as an absolute URL on its own.
     """
     if "_absolute" not in df.columns:
-        df = with_href_forms(df)
+        df = computed_once(with_href_forms(df))
     href = F.col("href")
     rooted = F.concat(urls.origin(F.col("scope_prefix")), F.col("_rooted_path"))
     url = F.when(href.startswith("/"), rooted).when(href != "", F.col("_absolute"))
