@@ -18,6 +18,8 @@ MOST_TOXIC = 4_000
 MOST_UNLABELLED = 12_000
 # Terms kept for the model: those more frequent in toxic texts than chance explains.
 MOST_TERMS = 1_024
+# Of the texts with a telling term, at least this share is toxic. One word with lesser terms can't lift a score so high.
+TELLING = 0.7
 
 # A term is a whole word or its first bytes, which catches inflected and compound forms.
 TERM_BYTES = (None, 6, 4)
@@ -68,12 +70,16 @@ def without_copies(texts: list[np.ndarray], least: int = 8) -> list[np.ndarray]:
     return kept
 
 
-def fit_terms(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400) -> Model:
+def fit_terms(
+    toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, known: float, steps: int = 400
+) -> Model:
     """Train a logistic model on term presence with the non-negative positive-unlabelled risk.
 
     The risk of calling unlabelled text clean is corrected by the share ``prior`` of
     it that is toxic. Where the corrected risk turns negative, the model has begun
     to fit the toxic texts hidden in the unlabelled ones, and the step undoes that.
+    Terms that many clean texts share get small weights, by the toxic share of all texts
+    that hold them; ``known`` is the share of all texts that are confirmed toxic.
     Without toxic examples every text scores the prior.
     """
     if not toxic or not unlabelled:
@@ -89,6 +95,8 @@ def fit_terms(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
     kept = np.flatnonzero((n_toxic > expected) & (evidence >= np.log(len(terms) + 1)))
     kept = np.sort(kept[np.argsort(-evidence[kept], kind="stable")[:MOST_TERMS]])
     terms = terms[kept]
+    in_toxic, in_other = n_toxic[kept] / len(toxic), n_other[kept] / len(unlabelled)
+    telling = prior * in_toxic >= TELLING * (known * in_toxic + (1 - known) * in_other)
 
     def presence(texts: list[np.ndarray]) -> np.ndarray:
         out = np.zeros((len(texts), len(terms)), np.float32)
@@ -115,6 +123,8 @@ def fit_terms(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
         size = 0.99 * size + 0.01 * slope**2
         move = 0.1 * (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.99**step)) + 1e-9)
         weights, bias = weights - move[:-1], bias - move[-1]
+    most = max(np.log(TELLING / (1 - TELLING)) - bias, 0) / (len(TERM_BYTES) + 1)
+    weights = np.where(telling, weights, np.minimum(weights, most))
     return Model(terms, weights, float(bias))
 
 
@@ -128,7 +138,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     ids = docs.select("doc_id").distinct().join(marked, "doc_id", "left")
     ids = written(ids.select("doc_id", F.xxhash64("doc_id").alias("draw"), "toxic"), "toxicity-ids")
-    prior = ids.agg(F.avg("toxic")).first()[0] or 0.0
+    prior, known = ids.agg(F.avg("toxic"), F.avg((F.coalesce("toxic", F.lit(0)) == 1).cast("int"))).first()
     sample = [
         ids.where(which).orderBy("draw", "doc_id").limit(most).select("doc_id", F.lit(toxic).alias("toxic"))
         for which, most, toxic in (("toxic = 1", MOST_TOXIC, 1), ("toxic is null or toxic <> 1", MOST_UNLABELLED, 0))
@@ -137,7 +147,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     rows = picked.select("toxic", "text").mapInArrow(_distinct_terms, "toxic int, terms array<long>").toArrow()
     terms = [np.asarray(t.values, dtype=np.int64).view(np.uint64) for t in rows.column("terms")]
     toxic = rows.column("toxic").to_numpy() == 1
-    return fit_terms([t for t, y in zip(terms, toxic, strict=True) if y], [t for t, y in zip(terms, toxic, strict=True) if not y], prior)
+    examples = [[t for t, y in zip(terms, toxic, strict=True) if y == want] for want in (True, False)]
+    return fit_terms(*examples, prior or 0.0, known or 0.0)
 
 
 def text_scores(texts: pa.Array, model: Model) -> np.ndarray:

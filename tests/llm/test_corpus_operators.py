@@ -271,3 +271,18 @@ def test_empty_tables_give_empty_results(spark, odd, tmp_path, job):
     for name in ("documents", "labels", "benchmark", "pages"):
         spark.read.parquet(f"{odd}/{name}.parquet").where(F.lit(False)).write.parquet(f"{tmp_path}/{name}.parquet")
     assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_words_shared_with_clean_texts_do_not_make_a_text_toxic():
+    draw = np.random.default_rng(5)
+    shared, telling = 7, 11
+
+    def texts(n, *terms):
+        return [np.unique(np.append(draw.integers(100, 1 << 62, 20), terms).astype(np.uint64)) for _ in range(n)]
+
+    toxic = texts(60, shared, telling) + texts(40, shared)
+    clean = texts(90, shared) + texts(810)
+    model = toxicity.fit_terms(toxic, clean, prior=0.1, known=0.1)
+    weights = dict(zip(model.terms.tolist(), model.weights.tolist(), strict=True))
+    score = lambda *terms: 1 / (1 + np.exp(-model.bias - sum(weights.get(t, 0) for t in terms)))
+    assert score() < score(shared) < 0.7 < score(shared, telling)
