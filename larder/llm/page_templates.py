@@ -16,7 +16,7 @@ from larder.llm.url_rules import url_host
 from larder.llm.work import written
 from larder.operators.joins import lookup_side
 
-# An element found on this many pages of one host belongs to the host's template.
+# An element found beside this many different texts on one host belongs to the host's template.
 TEMPLATE_PAGES = 10
 
 # Elements that never hold main text.
@@ -122,9 +122,10 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     so the article itself, its text blocks, and a part holding more than half of its
     text stay.
     """
-    if not page:
-        return ""
-    elements, texts = read_page(page)
+    return _kept_text(page, *read_page(page), template) if page else ""
+
+
+def _kept_text(page: str, elements: list[Element], texts: list[tuple[int, str, bool]], template: frozenset[int] = frozenset()) -> str:
     roots = {e.tag for e in elements} & {"article", "main"}
     root = "article" if "article" in roots else "main" if roots else ""
     inside, out = [not root], [False]
@@ -155,14 +156,15 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
+        found, contents = [], []
         for page in batch.column("html"):
             page = page.as_py() or ""
-            elements, _ = read_page(page)
+            elements, texts = read_page(page)
+            contents.append(xxhash.xxh3_64_intdigest(_kept_text(page, elements, texts).encode()) - (1 << 63))
             found.append(sorted({h for e, h in zip(elements, subtree_hashes(page, elements), strict=True) if e.tag}))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("page_id"), batch.column("host"), pa.array(found, pa.list_(pa.int64()))],
-            names=["page_id", "host", "subtrees"],
+            [batch.column("page_id"), batch.column("host"), pa.array(contents, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+            names=["page_id", "host", "content", "subtrees"],
         )
 
 
@@ -182,13 +184,14 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) ->
 
     ``pages`` has ``page_id, url, html``; other columns are ignored. Every element is
     hashed with all it holds; hashes found on ``template_pages`` pages of a host or
-    more are its template and are deleted from those pages. A null or empty page has
-    an empty text. Pages without a host share one template.
+    more are its template and are deleted from those pages. Pages with the same main
+    text count as one, so that copies of a page do not make a template of it. A null
+    or empty page has an empty text. Pages without a host share one template.
     """
     keyed = pages.select(F.col("page_id").cast("long"), url_host(F.col("url")).alias("host"), "html")
-    found = written(keyed.mapInArrow(_subtrees, "page_id long, host string, subtrees array<long>"), "page-subtrees")
-    each = found.select("page_id", F.xxhash64("host").alias("host"), F.explode("subtrees").alias("subtree"))
-    common = each.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= template_pages)
+    found = written(keyed.mapInArrow(_subtrees, "page_id long, host string, content long, subtrees array<long>"), "page-subtrees")
+    each = found.select("page_id", F.xxhash64("host").alias("host"), "content", F.explode("subtrees").alias("subtree"))
+    common = each.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= template_pages)
     common = written(common.select("host", "subtree"), "page-template")
     per_page = each.join(lookup_side(common), ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
     side = lookup_side(written(per_page, "page-template"))

@@ -240,6 +240,15 @@ def test_site_template_goes_and_repeated_articles_stay(spark):
     assert got[25] == "The same article" and got[50] == ""
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    blocks = "<p>First part</p><p>Second part</p><ul><li>one</li><li>two</li></ul><p>Third part</p>"
+    bodies = [f"<div>{blocks}</div>", blocks, f"<article>{blocks}</article>"]
+    rows = [(100 * k + i, f"https://{k}.example/{i}", f"<title>{i}</title><body>{b}</body>") for k, b in enumerate(bodies) for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.text for r in page_templates.extract_main_text(pages).collect()}
+    assert got == {"First part\nSecond part\none\ntwo\nThird part"}
+
+
 def test_url_verdicts(spark):
     urls = [
         ("HTTP://WWW.Example.com/en/x?q", "www.example.com", "/en/x", "www.example.com/en/", "allow"),
