@@ -12,9 +12,7 @@ from larder.operators.joins import lookup_side
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# A mined rule must hold for this share of the labelled pages, and be right this often.
-LEAST_SUPPORT = 0.002
-# Nor does it count below so many pages, where every combination of tokens would be frequent.
+# A mined rule must hold for so many pages of low quality, however many are labelled, and be right this often.
 LEAST_PAGES = 10
 LEAST_CONFIDENCE = 0.6
 
@@ -66,41 +64,59 @@ def url_tokens(url: Column) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
-def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> DataFrame:
-    """``tokens, confidence, support``: token combinations that mark pages of low quality.
+def mine_rules(labelled: DataFrame, least_pages: int = LEAST_PAGES, confidence: float = LEAST_CONFIDENCE) -> DataFrame:
+    """``tokens, confidence``: token combinations that mark pages of low quality.
 
     ``labelled`` has ``url`` and ``quality`` (0 or 1). Spark's FP-growth finds the
-    frequent token sets; rules that conclude low quality often and surely enough
-    stay, unless a part of their tokens already is a rule at least as sure.
+    frequent token sets; rules that conclude low quality on ``least_pages`` pages or
+    more and surely enough stay, unless a part of their tokens already is a rule at
+    least as sure.
+
+    Two things keep the token sets few without losing a rule. Tokens on fewer than
+    ``least_pages`` pages of low quality are in no rule. And a host implies its
+    parts, which add nothing beside it, so rules with hosts and rules with parts of
+    hosts are mined apart.
     """
-    baskets = labelled.where("url is not null and quality is not null").select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("quality") == 0, F.array(F.lit(LOW_QUALITY))).otherwise(F.array())).alias("items")
+    known = labelled.where("url is not null and quality is not null")
+    pages = written(
+        known.select(F.monotonically_increasing_id().alias("page"), (F.col("quality") == 0).alias("low"), url_tokens(F.col("url")).alias("tokens")),
+        "url-baskets",
     )
+    each = pages.select("page", "low", F.explode("tokens").alias("token"))
+    telling = written(each.where("low").groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages).select("token"), "url-tokens")
+    baskets = each.join(lookup_side(telling), "token").groupBy("page", "low").agg(F.collect_list("token").alias("tokens"))
     baskets = written(baskets, "url-baskets")
-    support = min(1.0, max(support, LEAST_PAGES / max(baskets.count(), 1)))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
-    rules = written(
-        model.associationRules.where(F.col("consequent") == F.array(F.lit(LOW_QUALITY))).select(
-            F.array_sort("antecedent").alias("tokens"), "confidence", "support"
-        ),
-        "url-rules",
-    )
-    # A shorter rule is found through each token of the longer one.
-    short = rules.select(F.explode("tokens").alias("token"), F.col("tokens").alias("part"), F.col("confidence").alias("surer"))
+    # FP-growth rounds the share up to whole pages; half a page less keeps it from rounding past the bound.
+    support = min(1.0, (least_pages - 0.5) / max(baskets.count(), 1))
+    found = []
+    for implied in ("name:", "host:"):
+        items = F.concat(F.filter("tokens", lambda t, x=implied: ~t.startswith(x)), F.when(F.col("low"), F.array(F.lit(LOW_QUALITY))).otherwise(F.array()))
+        model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets.select(items.alias("items")))
+        found.append(
+            model.associationRules.where(F.col("consequent") == F.array(F.lit(LOW_QUALITY))).select(
+                F.array_sort("antecedent").alias("tokens"), "confidence"
+            )
+        )
+    rules = written(found[0].unionByName(found[1]).distinct(), "url-rules")
+    # A shorter rule is found through its longest token, which is one of the longer rule's.
+    short = rules.select(_longest_token().alias("token"), F.col("tokens").alias("part"), F.col("confidence").alias("surer"))
     wider = rules.withColumn("token", F.explode("tokens")).join(short, "token").where(
         (F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0) & (F.col("surer") >= F.col("confidence"))
     )
     return written(rules.join(wider.select("tokens").distinct(), "tokens", "left_anti"), "url-rules")
 
 
+def _longest_token() -> Column:
+    return F.array_max(F.transform("tokens", lambda t: F.struct(F.length(t).alias("n"), t.alias("token"))))["token"]
+
+
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``url, tokens, confidence``: the surest mined rule for each distinct URL that fits one.
 
     Rules are indexed by their longest token, mostly the rarest, so a URL only
     meets rules that share it.
     """
-    key = F.array_max(F.transform("tokens", lambda t: F.struct(F.length(t).alias("n"), t.alias("token"))))["token"]
-    index = rules.select(key.alias("token"), "tokens", "confidence")
+    index = rules.select(_longest_token().alias("token"), "tokens", "confidence")
     own = urls.select("url").where("url is not null").distinct().withColumn("_own", url_tokens(F.col("url")))
     met = own.select("url", "_own", F.explode("_own").alias("token")).join(lookup_side(index), "token")
     best = F.max(F.struct("confidence", "tokens"))

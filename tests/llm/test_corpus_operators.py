@@ -268,6 +268,14 @@ def test_url_verdicts(spark):
     assert got == {i: r[1:] for i, r in enumerate(rows)}
 
 
+def test_a_small_bad_site_is_blocked_in_a_large_table(spark):
+    urls = [f"https://bad.example.org/x/{i}" for i in range(10)] + [f"https://good.example.org/x/{i}" for i in range(6_000)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = pages.select(F.col("page_id").alias("doc_id"), (F.col("page_id") >= 10).cast("int").alias("quality"))
+    got = url_rules.judge_urls(pages, labels, []).where("verdict = 'block'").collect()
+    assert {(r.page_id, r.mined) for r in got} in ({(i, m) for i in range(10)} for m in ("name:bad", "host:bad.example.org"))
+
+
 JOBS = [
     queries.similar_documents, queries.benchmark_overlap, queries.common_lines, queries.source_mixture,
     queries.metadata_shards, queries.text_fingerprints, queries.toxicity_scores, queries.document_languages,
