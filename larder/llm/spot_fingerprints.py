@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import computed_once
-from larder.llm.work import numbered, written
+from larder.llm.work import connected_groups, numbered, written
 from larder.operators.joins import lookup_side
 
 # Common words of English, German, French and Spanish: the anchors of the chains.
@@ -91,12 +91,69 @@ def with_next_ids(docs: DataFrame) -> DataFrame:
     return written(ids.join(after, "position").select("doc_id", "next_id"), "spot-next")
 
 
+def near_copy_classes(found: DataFrame, least: float = SIMILAR) -> DataFrame:
+    """``doc_id, near_class``: the smallest id that near copies lead to, for every id of ``found`` (``doc_id, own``).
+
+    Two documents are near copies when their signature sets have a Jaccard similarity
+    of ``least`` or more. Such sets share one of their rarest signatures, and their
+    length partitions are at most one apart, so only sets that meet in such a bucket
+    are compared. Documents without signatures are near copies of nothing.
+
+    Each bucket first compares its sets with one of them, which connects most of a
+    large group of copies. Then only sets that are still apart are compared pair by
+    pair, so a group never yields all its pairs.
+    """
+    keyed = found.select("doc_id", F.when(F.size("own") > 0, F.xxhash64("own")).alias("set_id"))
+    first = found.where(F.size("own") > 0).groupBy(F.xxhash64("own").alias("set_id")).agg(F.min("doc_id").alias("id"), F.first("own").alias("own"))
+    sets = written(first, "spot-sets")
+    each = sets.select("set_id", F.size("own").alias("n"), length_partition(F.col("own")).alias("part"), F.explode("own").alias("signature"))
+    counts = written(each.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1"), "spot-counts")
+    # The rarest signatures come first; those of one set only lead to no other but take their places.
+    ranked = each.join(lookup_side(counts), "signature", "left").groupBy("set_id", "n", "part").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), "signature"))).alias("ranked")
+    )
+    prefix = F.slice("ranked", 1, (F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1).cast("int"))
+    rare = ranked.select("set_id", "part", F.explode(F.filter(prefix, lambda x: x["sets"] > 1)["signature"]).alias("signature"))
+    # A bucket holds two neighbouring partitions, so every set is in two buckets for each signature.
+    rare = rare.select("set_id", F.explode(F.array(F.xxhash64("signature", "part"), F.xxhash64("signature", F.col("part") + 1))).alias("bucket"))
+    rare = written(rare, "spot-buckets")
+    lead = rare.groupBy("bucket").agg(F.min_by("set_id", F.xxhash64("set_id", "bucket")).alias("lead"), F.count("*").alias("sets")).where("sets > 1")
+    stars = rare.join(lookup_side(written(lead, "spot-leads")), "bucket").where("set_id <> lead")
+    links = _near_pairs(stars.select(F.col("set_id").alias("a"), F.col("lead").alias("b")), sets, least)
+    groups = written(connected_groups(links, "spot-groups"), "spot-groups")
+
+    placed = rare.join(lookup_side(groups), F.col("set_id") == F.col("id"), "left").select("bucket", "set_id", F.coalesce("group_id", "set_id").alias("group"))
+    placed = written(placed, "spot-placed")
+    sizes = placed.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    open_ = written(placed.join(lookup_side(written(main.select("bucket", "main"), "spot-open")), "bucket"), "spot-open")
+    apart = open_.where("group <> main").select("bucket", F.col("set_id").alias("a"), F.col("group").alias("group_a"))
+    # Of two sets outside the largest group, one order is enough.
+    pairs = apart.join(open_, "bucket").where((F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("main")) | (F.col("a") < F.col("set_id"))))
+    links = links.unionByName(_near_pairs(pairs.select("a", F.col("set_id").alias("b")), sets, least))
+
+    ids = sets.select("set_id", "id")
+    edges = links.join(ids.toDF("a", "x"), "a").join(ids.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    joined = written(connected_groups(edges, "spot-classes"), "spot-classes").withColumnRenamed("id", "_id")
+    classes = ids.join(lookup_side(joined), F.col("id") == F.col("_id"), "left").select("set_id", F.coalesce("group_id", "id").alias("near_class"))
+    return keyed.join(classes, "set_id", "left").groupBy("doc_id").agg(F.coalesce(F.min("near_class"), F.col("doc_id")).alias("near_class"))
+
+
+def _near_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The distinct pairs ``a, b`` of set ids whose signature sets are similar enough."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    own = sets.select("set_id", "own")
+    both = pairs.join(own.toDF("a", "own_a"), "a").join(own.toDF("b", "own_b"), "b")
+    return written(both.where(likeness(F.col("own_a"), F.col("own_b"), least) >= least).select("a", "b"), "spot-links")
+
+
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and a copy whose last quarter comes from the next document.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
     ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
-    near_next, length_partition``. The quarter is rounded down; a shorter next text
+    near_next, length_partition, near_class``; documents of one ``near_class`` are
+    near copies, wherever they stand in ``docs``. The quarter is rounded down; a shorter next text
     is taken whole. Only the beginnings that are needed move to the documents
     before them. Of rows that repeat an id, the largest text counts as the next one.
     """
@@ -115,7 +172,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     )
     found = written(with_signatures(pairs, {"text": "own", "edited": "other"}), "spot-signatures")
     after = found.groupBy(F.col("doc_id").alias("next_id")).agg(F.max("own").alias("after")).join(following, "next_id")
-    return found.join(after.select("doc_id", "after"), "doc_id").select(
+    classes = near_copy_classes(found.select("doc_id", "own"))
+    return found.join(after.select("doc_id", "after"), "doc_id").join(classes, "doc_id").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
@@ -124,4 +182,5 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         likeness(F.col("own"), F.col("other")).alias("near_edited"),
         likeness(F.col("own"), F.col("after")).alias("near_next"),
         length_partition(F.col("own")).alias("length_partition"),
+        "near_class",
     )

@@ -193,6 +193,27 @@ def test_fingerprints(docs, texts):
     assert all(len(v) == 1 for v in same.values())
 
 
+def test_near_copies_are_found_anywhere(spark):
+    rng = random.Random(4)
+    sets = []
+    for _ in range(12):
+        base = set(rng.sample(range(500), rng.randint(1, 40)))
+        for _ in range(12):
+            sets.append(sorted(base))
+            base = base ^ set(rng.sample(range(500), rng.randint(0, 3)))
+    sets += [[], []]
+    rng.shuffle(sets)
+    group = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if x and y and 5 * len(set(x) & set(y)) >= 4 * len(set(x) | set(y)) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = spark.createDataFrame(list(enumerate(sets)), "doc_id long, own array<int>")
+    assert {r.doc_id: r.near_class for r in spot_fingerprints.near_copy_classes(found).collect()} == dict(enumerate(group))
+    assert 12 < len(set(group)) < len(sets) - 12
+
+
 def test_toxicity_learns_from_examples_and_unlabelled_text(spark):
     """Made-up texts: a few marker words stand in for insults."""
     rng = random.Random(5)
