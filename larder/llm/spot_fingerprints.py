@@ -1,4 +1,4 @@
-"""Fingerprints from chains of content words that follow common words."""
+"""Fingerprints from chains of words: those after common words, and others chosen by hash."""
 
 from __future__ import annotations
 
@@ -9,15 +9,10 @@ from larder.functions.columns import computed_once
 from larder.llm.work import connected_groups, numbered, written
 from larder.operators.joins import lookup_side
 
-# Common words of English, German, French and Spanish: the anchors of the chains.
-ANCHORS = (
-    "a an and are as at be but by for from had has have he her his i in is it not of on or she that the they this to "
-    "was were which will with you "
-    "als am auch auf aus bei das dem den der des die ein eine er es für hat ich im ist mit nicht sich sie sind und "
-    "von war wie zu zum "
-    "au avec ce cette dans de du elle en est et il je la le les mais ne nous ou par pas pour que qui se son sur un une "
-    "al como con del el ella era esta lo los las más no o para pero por se su una y"
-).split()
+# A word is common, and an anchor of chains, if it is this share of all words of its script.
+COMMON = 0.002
+# Of all pairs of neighbouring words, one in so many is a chain of its own.
+ONE_IN = 4
 
 # Content words in a chain.
 CHAIN = 2
@@ -25,38 +20,62 @@ CHAIN = 2
 SIMILAR = 0.8
 
 _MARK = "\u0001"
-_IN_WORD = r"\p{L}\p{N}"
+_IN_WORD = r"\p{L}\p{M}\p{N}"
+# Scripts written without blanks, such as Thai, Khmer, Japanese and Chinese: each character is a word.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
 
 
-def content_words(text: Column) -> Column:
-    """The words of ``text`` in order without anchors; a mark before a word tells that an anchor precedes it.
+def all_words(text: Column) -> Column:
+    """The lower-cased words of ``text`` in order. Null counts as empty."""
+    between = rf"[^{_IN_WORD}]+|(?<=[{_UNSPACED}])|(?=[{_UNSPACED}])"
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), between), lambda w: w != "")
 
-    The beginning of the text counts as an anchor, so every text with a content
-    word has a marked one. Null counts as empty.
-    """
-    anchors = "|".join(sorted(set(ANCHORS)))
-    run = rf"(?:(?<![{_IN_WORD}])(?:{anchors})(?![{_IN_WORD}])[^{_IN_WORD}]*+)++"
-    marked = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), run, f" {_MARK}")
-    words = F.filter(F.split(marked, rf"[^{_IN_WORD}{_MARK}]+"), lambda w: ~w.isin("", _MARK))
-    return F.transform(words, lambda w, i: F.when((i == 0) & ~w.startswith(_MARK), F.concat(F.lit(_MARK), w)).otherwise(w))
+
+def common_words(docs: DataFrame) -> list[str]:
+    """The words that are at least ``COMMON`` of all words of their script in ``docs``: some hundreds per script at most."""
+    first = F.ascii("word")
+    script = F.when(first < 0x250, 0).when(first < 0x3000, F.floor(first / 0x100)).when(first < 0xAC00, 0x30).otherwise(0xAC)
+    counts = docs.select(F.explode(all_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    counts = written(counts.withColumn("script", script.cast("int")), "spot-words")
+    totals = counts.groupBy("script").agg(F.sum("n").alias("total"))
+    common = counts.join(F.broadcast(totals), "script").where(F.col("n") >= F.col("total") * COMMON)
+    return sorted(row["word"] for row in common.select("word").collect())
 
 
-def chain_hashes(words: Column) -> Column:
-    """Sorted distinct hashes of the chains that begin at the marked words of a column of content words."""
-    chains = F.transform(
+def content_words(words: Column, anchors: list[str]) -> Column:
+    """``words`` without anchors; a mark before a word tells that an anchor precedes it."""
+    kept = F.transform(
         words,
-        lambda w, i: F.when(w.startswith(_MARK), F.hash(*[F.ltrim(F.get(words, i + k), F.lit(_MARK)) for k in range(CHAIN)])),
+        lambda w, i: F.when(~w.isin(anchors), F.when(F.get(words, i - 1).isin(anchors), F.concat(F.lit(_MARK), w)).otherwise(w)),
+    )
+    return F.array_compact(kept)
+
+
+def chain_hashes(words: Column, content: Column) -> Column:
+    """Sorted distinct hashes of a text's chains.
+
+    They are the chains of content words that begin at marked ones, the pairs of
+    neighbouring words chosen by their hash, and the beginning of the text. So long
+    texts have many chains in any language, and every text with a word has one.
+    """
+    spots = F.transform(
+        content,
+        lambda w, i: F.when(w.startswith(_MARK), F.hash(*[F.ltrim(F.get(content, i + k), F.lit(_MARK)) for k in range(CHAIN)])),
     )
-    return F.array_sort(F.array_distinct(F.array_compact(chains)))
+    pairs = F.transform(words, lambda w, i: F.hash(w, F.get(words, i + 1)))
+    chosen = F.filter(pairs, lambda h, i: (i == 0) | (F.pmod(h, F.lit(ONE_IN)) == 0))
+    return F.array_sort(F.array_distinct(F.concat(F.array_compact(spots), chosen)))
 
 
-def with_signatures(df: DataFrame, texts: dict[str, str]) -> DataFrame:
+def with_signatures(df: DataFrame, texts: dict[str, str], anchors: list[str]) -> DataFrame:
     """``df`` with the signature set of each text column of ``texts`` in place of it, under its new name.
 
     The words are computed once per row, before the chains look them up by position.
     """
-    words = computed_once(df.withColumns({name: content_words(F.col(name)) for name in texts}))
-    return words.withColumns({out: chain_hashes(F.col(name)) for name, out in texts.items()}).drop(*texts)
+    words = computed_once(df.withColumns({name: all_words(F.col(name)) for name in texts}))
+    both = computed_once(words.withColumns({f"_{name}": content_words(F.col(name), anchors) for name in texts}))
+    found = both.withColumns({out: chain_hashes(F.col(name), F.col(f"_{name}")) for name, out in texts.items()})
+    return found.drop(*texts, *[f"_{name}" for name in texts])
 
 
 def length_partition(found: Column) -> Column:
@@ -170,7 +189,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     pairs = joined.select("doc_id", "text", edited.alias("edited")).withColumns(
         {"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)}
     )
-    found = written(with_signatures(pairs, {"text": "own", "edited": "other"}), "spot-signatures")
+    found = written(with_signatures(pairs, {"text": "own", "edited": "other"}, common_words(docs)), "spot-signatures")
     after = found.groupBy(F.col("doc_id").alias("next_id")).agg(F.max("own").alias("after")).join(following, "next_id")
     classes = near_copy_classes(found.select("doc_id", "own"))
     return found.join(after.select("doc_id", "after"), "doc_id").join(classes, "doc_id").select(

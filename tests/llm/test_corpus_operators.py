@@ -193,6 +193,16 @@ def test_fingerprints(docs, texts):
     assert all(len(v) == 1 for v in same.values())
 
 
+def test_long_texts_of_any_language_have_many_signatures(spark):
+    """Made-up words in two scripts; all texts of a script begin alike."""
+    rng = random.Random(6)
+    latin = lambda: "qq zz " + " ".join("".join(rng.choices("kvxjw", k=6)) for _ in range(80))
+    han = lambda: "".join(map(chr, [0x4E00, 0x4E01, *rng.choices(range(0x5000, 0x9000), k=80)]))
+    docs = spark.createDataFrame([(20 * k + i, text()) for k, text in enumerate((latin, han)) for i in range(20)], "doc_id long, text string")
+    for r in spot_fingerprints.compare_with_edits(docs).collect():
+        assert len(r.fingerprint.split()) >= 8 and r.near_next < 0.2 < r.near_edited < 1 and r.near_class == r.doc_id
+
+
 def test_near_copies_are_found_anywhere(spark):
     rng = random.Random(4)
     sets = []
