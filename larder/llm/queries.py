@@ -11,11 +11,13 @@ from larder.llm import (
     language,
     line_dedup,
     page_templates,
+    passage_dedup,
     shingle_join,
     source_mix,
     spot_fingerprints,
     toxicity,
     url_rules,
+    vector_codes,
 )
 from larder.llm.work import written
 from larder.sources.tables import table_path
@@ -142,3 +144,16 @@ def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The main text of every page, without menus, notices and whatever its site repeats."""
     found = page_templates.extract_main_text(_table(spark, table_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per document, the words in passages of 20 words or more that stand earlier, and a digest of the others."""
+    kept = passage_dedup.remove_repeated_passages(_table(spark, table_dir, "documents"), width=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def vector_compression(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sixteen-part codes of all vectors, and how far they are from the vectors, singly and by label."""
+    coded, books = vector_codes.compress_vectors(_table(spark, table_dir, "embeddings"))
+    digest = F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    return vector_codes.with_label_errors(coded).select("vec_id", "code", "error", "label_error", digest)

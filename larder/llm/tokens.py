@@ -13,6 +13,7 @@ PIECE = 1 << 20
 
 _BYTES = np.arange(256)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
+AS_WRITTEN = _BYTES.astype(np.uint8)
 # Anything but blank, tab, line feed, vertical tab, form feed and carriage return.
 NOT_BLANK = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
 # Digits, letters and every character outside ASCII, whose UTF-8 bytes all are 128 or more.
@@ -59,9 +60,11 @@ def text_groups(texts: pa.Array, most_bytes: int = PIECE) -> Iterator[tuple[int,
 
 
 def word_hashes(
-    data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray, first_bytes: int | None = None
+    data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray, first_bytes: int | None = None, letters: np.ndarray = LOWER
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of several texts, with A-Z lower-cased, and each text's bounds among them.
+    """Hashes of the words of several texts, and each text's bounds among them.
+
+    ``letters`` maps every byte before it counts; by default it lower-cases A-Z.
 
     ``is_word`` tells for every byte value whether it belongs to a word. With
     ``first_bytes``, only that many bytes of each word count.
@@ -70,13 +73,13 @@ def word_hashes(
     while at < len(data):
         end = min(at + PIECE, len(data))
         if end < len(data):  # cut between words
-            gaps = np.flatnonzero(~is_word[LOWER[data[at:end]]])
+            gaps = np.flatnonzero(~is_word[letters[data[at:end]]])
             while not len(gaps) and end < len(data):
                 step = data[end : end + PIECE]
-                gaps = np.flatnonzero(~is_word[LOWER[step]]) + end - at
+                gaps = np.flatnonzero(~is_word[letters[step]]) + end - at
                 end = min(end + PIECE, len(data))
             end = at + int(gaps[-1]) + 1 if len(gaps) else len(data)
-        low = LOWER[data[at:end]]
+        low = letters[data[at:end]]
         inside = is_word[low]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
