@@ -86,7 +86,7 @@ def _read_rounds(spark: SparkSession, state_dir: str, depths: list[int]) -> Data
     return spark.read.parquet(*[_round_path(state_dir, d) for d in depths]).select(*ADMITTED_COLUMNS)
 
 
-def _with_load_state(admitted: DataFrame, graph: DataFrame) -> DataFrame:
+def with_load_state(admitted: DataFrame, graph: DataFrame) -> DataFrame:
     """Add ``loaded`` (the URL's current row has a body) and the crawl's task id."""
     stored = graph.select("url", F.lit(True).alias("_stored"))
     return admitted.join(stored, "url", "left").select(
@@ -140,11 +140,11 @@ def crawl(spark: SparkSession, crawls: DataFrame, exclusions: DataFrame, graph:
     )
     # The crawl's own inputs are written once, so every round reads small files
     # instead of re-deriving seeds and cleaned exclusions.
-    crawls = _pinned(spark, crawls, os.path.join(state_dir, "crawls"))
-    exclusions = _pinned(spark, exclusions.select("crawl_id", "prefix"), os.path.join(state_dir, "exclusions"))
+    crawls = pinned(spark, crawls, os.path.join(state_dir, "crawls"))
+    exclusions = pinned(spark, exclusions.select("crawl_id", "prefix"), os.path.join(state_dir, "exclusions"))
     depths = completed_rounds(spark, state_dir)
     if not depths:
-        seeds = _with_load_state(crawls.select("crawl_id", "url", F.lit(0).alias("depth")), graph)
+        seeds = with_load_state(crawls.select("crawl_id", "url", F.lit(0).alias("depth")), graph)
         _write_round(spark, seeds, state_dir, 0, None)
         depths = [0]
     if on_round is not None:
@@ -161,7 +161,7 @@ def crawl(spark: SparkSession, crawls: DataFrame, exclusions: DataFrame, graph:
             ["crawl_id", "url"]
         )
         admitted = _admit_next(found, seen, limits, state_dir, depth + 1)
-        round_rows = _with_load_state(admitted, graph)
+        round_rows = with_load_state(admitted, graph)
         _write_round(spark, round_rows, state_dir, depth + 1, seen)
         depths.append(depth + 1)
         if on_round is not None:
@@ -179,8 +179,8 @@ def _admit_next(found: DataFrame, seen: DataFrame, limits: DataFrame, state_dir:
     used = seen.groupBy("crawl_id").agg(F.count("*").alias("used"))
     budgets = limits.join(used, "crawl_id", "left").select("crawl_id", "page_limit", F.coalesce("used", F.lit(0)).alias("used"))
     return admit_fresh(
-        _pinned(spark, fresh, os.path.join(state_dir, "fresh", name)),
-        _pinned(spark, budgets, os.path.join(state_dir, "budgets", name)),
+        pinned(spark, fresh, os.path.join(state_dir, "fresh", name)),
+        pinned(spark, budgets, os.path.join(state_dir, "budgets", name)),
     )
 
 
@@ -193,8 +193,8 @@ def crawl_live(spark: SparkSession, crawls: DataFrame, exclusions: DataFrame, lo
     is written before it is loaded and its pages after, so a crawl that is started
     again with the same ``state_dir`` goes on with the first round not fully stored.
     """
-    crawls = _pinned(spark, crawls.select("crawl_id", "url", "scope_prefix", "page_limit"), os.path.join(state_dir, "crawls"))
-    exclusions = _pinned(spark, exclusions.select("crawl_id", "prefix"), os.path.join(state_dir, "exclusions"))
+    crawls = pinned(spark, crawls.select("crawl_id", "url", "scope_prefix", "page_limit"), os.path.join(state_dir, "crawls"))
+    exclusions = pinned(spark, exclusions.select("crawl_id", "prefix"), os.path.join(state_dir, "exclusions"))
     depth = len(completed_rounds(spark, state_dir))
     while True:
         rounds = [_round_path(state_dir, d) for d in range(depth)]
@@ -215,7 +215,7 @@ def crawl_live(spark: SparkSession, crawls: DataFrame, exclusions: DataFrame, lo
         tasks = admitted.select(
             "crawl_id", frontier.task_id_for(F.col("crawl_id"), F.col("url")).alias("task_id"), "url", "depth"
         )
-        asked = _pinned(spark, tasks, os.path.join(state_dir, "asked", f"depth={depth:05d}"))
+        asked = pinned(spark, tasks, os.path.join(state_dir, "asked", f"depth={depth:05d}"))
         load(asked).select(*LOADED_COLUMNS).write.mode("overwrite").parquet(_round_path(state_dir, depth))
         depth += 1
 
@@ -235,7 +235,7 @@ def _write_round(spark: SparkSession, rows: DataFrame, state_dir: str, depth: in
         raise
 
 
-def _pinned(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def pinned(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     if not _complete(spark, path):
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import crawl, frontier, metrics
+from larder.operators import crawl, frontier, limited_crawl, metrics
 from larder.plans import inputs
 from larder.schemas import RECIPE_COLUMNS
 from larder.session import checkpoint_root, file_fingerprint, path_exists, work_dir
@@ -70,6 +70,24 @@ def crawl_live_pages(spark: SparkSession, table_dir: str, load: crawl.Loader | N
     return loaded.select("crawl_id", "url", "depth", "http_status", "html", "fetch_error")
 
 
+def crawl_under_changing_limits(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every URL each crawl admits while its page limit changes, its place in the crawl and the limit that let it in.
+
+    Pass the ``state_dir`` of an earlier call to go on with its crawls under limits added since.
+    """
+    state = state_dir or work_dir(spark, "limited-crawl")
+    crawls = crawl.pinned(spark, inputs.seeds(spark, table_dir), os.path.join(state, "crawls"))
+    exclusions = crawl.pinned(spark, inputs.exclusions(spark, table_dir), os.path.join(state, "exclusions"))
+
+    def limits() -> DataFrame:
+        return frontier.effective_page_limits(inputs.crawl_requests(spark, table_dir), inputs.limit_changes(spark, table_dir))
+
+    admitted = limited_crawl.crawl_under_limits(
+        spark, crawls, exclusions, page_graph(spark, table_dir), page_anchors(spark, table_dir), limits, state
+    )
+    return limited_crawl.with_admitted_rank(admitted).select("crawl_id", "url", "depth", "admitted_rank", "limit_from")
+
+
 def crawl_depth_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Admitted and loaded pages of each crawl at every depth."""
     return run_crawl(spark, table_dir).groupBy("crawl_id", "depth").agg(
