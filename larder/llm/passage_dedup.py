@@ -21,10 +21,10 @@ from larder.llm.tokens import AS_WRITTEN, NOT_BLANK, shingle_hashes, text_groups
 from larder.llm.work import written
 from larder.operators.joins import lookup_side
 
-# Bytes of text in a group of suffixes: about 3 million windows, held with their places in some 100 MB.
-GROUP_BYTES = 20 << 20
+# Bytes of text in a group of suffixes: about a million windows, held with their places in some 50 MB.
+GROUP_BYTES = 8 << 20
 # Bytes of text whose windows are compared before they leave a task.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 2 << 20
 
 _PLACES = "doc_id long, starts binary"
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions import text
-from larder.operators import extract
+from larder.operators import daily_refresh, extract
 from larder.plans import inputs
 from larder.profiles import ARTICLE_PROFILE
 from larder.schemas import RECIPE_COLUMNS
@@ -157,6 +157,17 @@ def latest_recipe_per_url(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(store)
 
 
+def refresh_recipe_store(spark: SparkSession, table_dir: str, store: str | None = None) -> DataFrame:
+    """What each day's loads added to a lasting store of recipes and seen links, or changed in it.
+
+    Pass the ``store`` folder of earlier calls to go on after their last day.
+    """
+    return daily_refresh.refresh(
+        spark, inputs.pages(spark, table_dir), inputs.seeds(spark, table_dir), inputs.exclusions(spark, table_dir),
+        store or work_dir(spark, "daily-store"),
+    )
+
+
 def recipe_revisions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Which fields changed between successive fetches of the same URL."""
     recs = _with_fetched_at(spark, table_dir)
