@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions import text
+from larder.functions.dom import page_dom
 from larder.operators import daily_refresh, extract
 from larder.plans import inputs
-from larder.profiles import ARTICLE_PROFILE
+from larder.profiles import ARTICLE_PROFILE, RECIPE_PROFILE, SiteProfile
 from larder.schemas import RECIPE_COLUMNS
 from larder.session import work_dir
-from larder.sources import recipe_store
+from larder.sources import file_tree, mirror, recipe_store
 
 
 def _parsed(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -144,6 +145,26 @@ def write_recipes(spark: SparkSession, table_dir: str, fmt: str = "json") -> Dat
     return recipe_store.read_recipes(spark, folder, fmt)
 
 
+def recipes_from_files(spark: SparkSession, root: str, profile: SiteProfile = RECIPE_PROFILE) -> DataFrame:
+    """What each HTML file under ``root`` holds of a recipe, and whether that makes one.
+
+    Every file is a page, whatever its name. ``outcome`` is 'recipe' or what is missing.
+    """
+    files = file_tree.list_files(spark, root).repartition(spark.sparkContext.defaultParallelism, "path")
+    nodes = page_dom(file_tree.file_text(root, F.col("path")), profile, anchors=False)["nodes"]
+    parts = extract.recipe_parts(files.select("path", nodes.alias("nodes")), profile)
+    found = parts.select("path", *extract.recipe_fields(parts))
+    outcome = F.coalesce(extract.reject_reason(found), F.lit("recipe"))
+    return found.select("path", outcome.alias("outcome"), "title", "ingredients", "steps", "image_url")
+
+
+def recipes_from_mirror_tree(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Recipes on the pages of a mirror tree, which is written from the page store first."""
+    root = os.path.join(work_dir(spark, "mirror"), "tree")
+    mirror.write_mirror(inputs.pages(spark, table_dir), root)
+    return recipes_from_files(spark, root)
+
+
 def _with_fetched_at(spark: SparkSession, table_dir: str) -> DataFrame:
     """Accepted records with the fetch time of their load."""
     return _records(spark, table_dir).select(*RECIPE_COLUMNS, "fetched_at")

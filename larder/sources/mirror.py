@@ -9,18 +9,19 @@ into error rows rather than failures.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 import sys
-from urllib.parse import urlsplit
+from collections.abc import Callable
 
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import urls
+from larder.functions.columns import computed_once
 from larder.operators import pagestore
 from larder.operators.joins import lookup_side
+from larder.session import work_dir
+from larder.sources.file_tree import file_text, open_store
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -63,15 +64,11 @@ def _write_partition(root: str):
     """Write rows of ``path, html`` under ``root``, a local path or the URI of any store pyarrow can open."""
 
     def write(rows):
-        parts = urlsplit(root)
-        if parts.scheme in ("", "file"):
-            store, base = fs.LocalFileSystem(), parts.path
-        else:
-            store, base = fs.FileSystem.from_uri(root)
+        store, base = open_store(root)
         for row in rows:
-            target = f"{base.rstrip('/')}/{row.path}"
+            target = f"{base}/{row.path}"
             store.create_dir(os.path.dirname(target), recursive=True)
-            with store.open_output_stream(target) as out:
+            with store.open_output_stream(target, compression=None) as out:
                 out.write(row.html.encode())
 
     return write
@@ -83,8 +80,10 @@ def write_mirror(pages: DataFrame, root: str, partitions: int | None = None) ->
     A rerun or a retried task overwrites its files with the same bytes. Rows are spread by path, so no task holds one host's pages.
     ``root`` must be on storage every executor shares.
     """
-    rows = manifest(pages).where("safe")
-    n = partitions or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark, found = pages.sparkSession, work_dir(pages.sparkSession, "manifest")
+    manifest(pages).where("safe").write.parquet(found)
+    rows = spark.read.parquet(found)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows.select("path", "html").repartition(n, "path").foreachPartition(_write_partition(root))
     return rows.select("path", "url", "task_id", "bytes")
 
@@ -122,23 +121,12 @@ def snapshot_loader(pages: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 def read_tree(spark: SparkSession, frontier: DataFrame, root: str) -> DataFrame:
     """Frontier rows with the body of their mirror file, or 'not found' when it is absent."""
-    files = (
-        spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
-        .select(F.col("value").alias("html"), F.col("_metadata.file_path").alias("_file"))
-    )
-    # File paths come back as URIs: drop everything up to the root folder, then decode.
-    base = os.path.basename(os.path.normpath(root))
-    rel = F.regexp_extract(F.col("_file"), "/" + _quote(base) + "/(.*)$", 1)
-    files = files.select("html", F.url_decode(F.regexp_replace(rel, r"\+", "%2B")).alias("path"))
-    keyed = frontier.withColumn("path", mirror_path(F.col("url")))
-    joined = keyed.join(files.withColumn("_hit", F.lit(True)), "path", "left")
-    return joined.select(
+    path = mirror_path(F.col("url"))
+    read = computed_once(frontier.withColumn("html", file_text(root, F.when(safe_path(path), path))))
+    missing = F.col("html").isNull()
+    return read.select(
         *frontier.columns,
-        F.when(F.col("_hit"), F.lit(200)).cast("int").alias("http_status"),
+        F.when(~missing, F.lit(200)).cast("int").alias("http_status"),
         "html",
-        F.when(F.col("_hit").isNull(), F.lit(NOT_FOUND)).alias("error"),
+        F.when(missing, F.lit(NOT_FOUND)).alias("error"),
     )
-
-
-def _quote(text: str) -> str:
-    return "".join("\\" + c if c in r".^$*+?()[]{}|\\" else c for c in text)
