@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from larder.functions import text
 from larder.functions.dom import page_dom
-from larder.operators import daily_refresh, extract
+from larder.operators import daily_refresh, extract, links, url_scores
+from larder.operators.joins import lookup_side
 from larder.plans import inputs
 from larder.profiles import ARTICLE_PROFILE, RECIPE_PROFILE, SiteProfile
 from larder.schemas import RECIPE_COLUMNS
@@ -210,6 +211,19 @@ def recipe_revisions(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def recipe_url_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whether each stored URL gives a recipe, and the chance of it by its text and the other crawls."""
+    pages = inputs.pages(spark, table_dir)
+    current = os.path.join(work_dir(spark, "url-recipes"), "current")
+    versions = links.current_versions(pages).select("crawl_id", "url", "task_id")
+    # Only the current loads are parsed; of the pages, no more than ids are shuffled.
+    bodies = pages.join(lookup_side(versions.select("task_id")), "task_id", "left_semi")
+    recipes = extract.extract_recipes(bodies)[0].select(F.col("id").alias("task_id"), F.lit(True).alias("is_recipe"))
+    known = versions.join(recipes, "task_id", "left").select("crawl_id", "url", F.coalesce("is_recipe", F.lit(False)).alias("is_recipe"))
+    known.write.parquet(current)
+    return url_scores.score_urls(spark.read.parquet(current))
+
+
 def reject_reason_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rejected pages per crawl and reason."""
     _, rejects = extract.validate_recipes(_candidates(spark, table_dir))
