@@ -321,6 +321,12 @@ def test_empty_tables_give_empty_results(spark, odd, tmp_path, job):
     assert job(spark, str(tmp_path)).count() == 0
 
 
+def test_terms_are_chosen_by_evidence_alone(spark):
+    rows = [(1, 90, 5), (2, 20, 180), (3, 9, 0), (4, 1, 0), (5, 0, 50)] + [(t, 1, 1) for t in range(10, 2_000)]
+    counts = spark.createDataFrame(rows, "term long, in_toxic long, in_other long")
+    assert {r.term for r in toxicity.telling_terms(counts, 100, 900).collect()} == {1, 3}
+
+
 def test_words_shared_with_clean_texts_do_not_make_a_text_toxic():
     draw = np.random.default_rng(5)
     shared, telling = 7, 11
@@ -330,7 +336,9 @@ def test_words_shared_with_clean_texts_do_not_make_a_text_toxic():
 
     toxic = texts(60, shared, telling) + texts(40, shared)
     clean = texts(90, shared) + texts(810)
-    model = toxicity.fit_terms(toxic, clean, prior=0.1, known=0.1)
+    terms = np.array([shared, telling], np.uint64)
+    places = lambda found: [np.flatnonzero(np.isin(terms, text)) for text in found]
+    model = toxicity.fit_terms(places(toxic), places(clean), terms, prior=0.1, known=0.1)
     weights = dict(zip(model.terms.tolist(), model.weights.tolist(), strict=True))
     score = lambda *terms: 1 / (1 + np.exp(-model.bias - sum(weights.get(t, 0) for t in terms)))
     assert score() < score(shared) < 0.7 < score(shared, telling)
