@@ -110,8 +110,8 @@ def fit_terms(toxic: list[np.ndarray], unlabelled: list[np.ndarray], terms: np.n
     calling unlabelled text clean is corrected by the share ``prior`` of it that is toxic.
     Where the corrected risk turns negative, the model has begun to fit the toxic texts
     hidden in the unlabelled ones, and the step undoes that.
-    Terms that many clean texts share get small weights, by the toxic share of all texts
-    that hold them; ``known`` is the share of all texts that are confirmed toxic.
+    Terms that many clean texts share are held to small weights, by the toxic share of all
+    texts that hold them; ``known`` is the share of all texts that are confirmed toxic.
     Without toxic examples every text scores the prior.
     """
     if not toxic or not unlabelled:
@@ -144,8 +144,9 @@ def fit_terms(toxic: list[np.ndarray], unlabelled: list[np.ndarray], terms: np.n
         size = 0.99 * size + 0.01 * slope**2
         move = 0.1 * (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.99**step)) + 1e-9)
         weights, bias = weights - move[:-1], bias - move[-1]
-    most = max(np.log(TELLING / (1 - TELLING)) - bias, 0) / (len(TERM_BYTES) + 1)
-    weights = np.where(telling, weights, np.minimum(weights, most))
+        # One word with all its beginnings stays below the score that needs a telling term.
+        most = max(np.log(TELLING / (1 - TELLING)) - bias, 0) / (len(TERM_BYTES) + 1)
+        weights = np.where(telling, weights, np.minimum(weights, most))
     return Model(terms, weights, float(bias))
 
 
