@@ -59,11 +59,24 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     largest size ratio of a similar pair, so partners are at most one band apart and
     each set is cut for its own band and the one below. Empty parts say nothing and
     are left out as long as the others outnumber the possible differences.
+
+    Small sets are treated apart. The smallest are similar to equal ones only and need no
+    keys. The next ones may lack a single shingle of their partner, so their keys are those
+    of the set itself and of the set without each of its shingles.
     """
+    n = len(hashes)
+    if 100 * n < percent * (n + 1):
+        return np.empty(0, np.uint64)
+    one_apart = []
+    if 100 * (n - 1) < percent * (n + 1):
+        values = mix(hashes ^ np.uint64(percent))
+        one_apart = [mix(values.sum() - np.append(values, np.uint64(0)) + np.uint64(1))]
+        if 100 * n < percent * (n + 2):
+            return one_apart[0]
     keep = percent / 100
     band = int(np.floor(np.log(len(hashes)) / -np.log(keep) + 1e-9))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(percent)))])
-    out = []
+    out = one_apart
     for b in (band, band - 1):
         differences = int((1 - keep) / keep * (1 / keep) ** (b + 1) + 1e-6) + 1
         parts = differences + differences // 5 + 3

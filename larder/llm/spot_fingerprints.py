@@ -97,6 +97,23 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     )
 
 
+def bitmap(found: Column) -> Column:
+    """Four words of bits that tell whether an odd number of signatures fell on each."""
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)))
+    word = lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(3))
+    return F.array(*[F.aggregate(F.filter(found, lambda h, i=i: word(h) == i), F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(bit(h))) for i in range(4)])
+
+
+def may_be_near(least: float) -> Column:
+    """Whether two sets of sizes ``n`` and ``n2`` and bitmaps ``bits`` and ``bits2`` can be similar by ``least``.
+
+    Sets differ in at least as many signatures as their bitmaps do in bits.
+    """
+    differ = sum((F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits2", F.lit(i)))) for i in range(4)), F.lit(0))
+    both = F.col("n") + F.col("n2")
+    return (F.least("n", "n2") >= least * F.greatest("n", "n2")) & (both - differ >= least * (both + differ) - 1e-6)
+
+
 def as_text(found: Column) -> Column:
     """A signature set as text: its hashes in hexadecimal, in order."""
     return F.array_join(F.transform(found, lambda h: F.lower(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))))), " ")
@@ -119,20 +136,22 @@ def near_copy_classes(found: DataFrame, least: float = SIMILAR) -> DataFrame:
     are compared. Documents without signatures are near copies of nothing.
 
     Each bucket first compares its sets with one of them, which connects most of a
-    large group of copies. Then only sets that are still apart are compared pair by
-    pair, so a group never yields all its pairs.
+    large group of copies. Of the sets that are still apart, those whose sizes and
+    bitmaps allow it are compared pair by pair, so neither a group of copies nor texts
+    that share a template yield all their pairs.
     """
     keyed = found.select("doc_id", F.when(F.size("own") > 0, F.xxhash64("own")).alias("set_id"))
     first = found.where(F.size("own") > 0).groupBy(F.xxhash64("own").alias("set_id")).agg(F.min("doc_id").alias("id"), F.first("own").alias("own"))
     sets = written(first, "spot-sets")
     each = sets.select("set_id", F.size("own").alias("n"), length_partition(F.col("own")).alias("part"), F.explode("own").alias("signature"))
     counts = written(each.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1"), "spot-counts")
-    # The rarest signatures come first; those of one set only lead to no other but take their places.
-    ranked = each.join(lookup_side(counts), "signature", "left").groupBy("set_id", "n", "part").agg(
-        F.array_sort(F.collect_list(F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), "signature"))).alias("ranked")
+    # The rarest signatures come first. Those of one set only lead to no other, but take their places.
+    shared = each.join(lookup_side(counts), "signature").groupBy("set_id", "n", "part").agg(
+        F.array_sort(F.collect_list(F.struct("sets", "signature"))).alias("ranked")
     )
-    prefix = F.slice("ranked", 1, (F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1).cast("int"))
-    rare = ranked.select("set_id", "part", F.explode(F.filter(prefix, lambda x: x["sets"] > 1)["signature"]).alias("signature"))
+    places = F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1 - (F.col("n") - F.size("ranked"))
+    prefix = F.slice("ranked", 1, F.greatest(places, F.lit(0)).cast("int"))
+    rare = shared.select("set_id", "part", F.explode(prefix["signature"]).alias("signature"))
     # A bucket holds two neighbouring partitions, so every set is in two buckets for each signature.
     rare = rare.select("set_id", F.explode(F.array(F.xxhash64("signature", "part"), F.xxhash64("signature", F.col("part") + 1))).alias("bucket"))
     rare = written(rare, "spot-buckets")
@@ -146,9 +165,10 @@ def near_copy_classes(found: DataFrame, least: float = SIMILAR) -> DataFrame:
     sizes = placed.groupBy("bucket", "group").agg(F.count("*").alias("n"))
     main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
     open_ = written(placed.join(lookup_side(written(main.select("bucket", "main"), "spot-open")), "bucket"), "spot-open")
-    apart = open_.where("group <> main").select("bucket", F.col("set_id").alias("a"), F.col("group").alias("group_a"))
+    open_ = written(open_.join(sets.select("set_id", F.size("own").alias("n"), bitmap(F.col("own")).alias("bits")), "set_id"), "spot-open")
+    apart = open_.where("group <> main").select("bucket", F.col("set_id").alias("a"), F.col("group").alias("group_a"), F.col("n").alias("n2"), F.col("bits").alias("bits2"))
     # Of two sets outside the largest group, one order is enough.
-    pairs = apart.join(open_, "bucket").where((F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("main")) | (F.col("a") < F.col("set_id"))))
+    pairs = apart.join(open_, "bucket").where(may_be_near(least) & (F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("main")) | (F.col("a") < F.col("set_id"))))
     links = links.unionByName(_near_pairs(pairs.select("a", F.col("set_id").alias("b")), sets, least))
 
     ids = sets.select("set_id", "id")
@@ -190,16 +210,20 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         {"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)}
     )
     found = written(with_signatures(pairs, {"text": "own", "edited": "other"}, common_words(docs)), "spot-signatures")
-    after = found.groupBy(F.col("doc_id").alias("next_id")).agg(F.max("own").alias("after")).join(following, "next_id")
-    classes = near_copy_classes(found.select("doc_id", "own"))
-    return found.join(after.select("doc_id", "after"), "doc_id").join(classes, "doc_id").select(
+    own = found.groupBy("doc_id").agg(F.max("own").alias("after"))
+    near_next = found.select("doc_id", "own").join(following, "doc_id").join(own.withColumnRenamed("doc_id", "next_id"), "next_id")
+    classes = written(near_copy_classes(found.select("doc_id", "own")), "spot-near")
+    near = near_next.groupBy("doc_id", "own").agg(F.max(likeness(F.col("own"), F.col("after"))).alias("near_next"))
+    near = written(near.select("doc_id", F.xxhash64("own").alias("_set"), "near_next").join(lookup_side(classes), "doc_id"), "spot-near")
+    # Besides ids, only these few figures are joined to the signatures.
+    return found.withColumn("_set", F.xxhash64("own")).join(lookup_side(near), ["doc_id", "_set"]).select(
         "doc_id",
         "n_chars",
         "edited_sha256",
         as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("other")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("other")).alias("near_edited"),
-        likeness(F.col("own"), F.col("after")).alias("near_next"),
+        "near_next",
         length_partition(F.col("own")).alias("length_partition"),
         "near_class",
     )

@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 from larder.operators.joins import lookup_side
 from larder.session import work_dir
 
+# Spark's setting to delete a query's shuffle files when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Later steps reread the files instead of recomputing ``df``, also after an
-    executor is lost.
+    executor is lost. What was shuffled for them is deleted right away.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = work_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(CLEAN_UP, "false")
+    conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -224,6 +224,39 @@ def test_near_copies_are_found_anywhere(spark):
     assert 12 < len(set(group)) < len(sets) - 12
 
 
+def test_texts_with_one_template_are_not_paired(spark, monkeypatch):
+    """300 sets that share seven tenths of their signatures, and so are similar by less than 0.8."""
+    draw, seen = random.Random(3), []
+    rows = [(i, sorted(list(range(70)) + [draw.randrange(1000, 1 << 30) for _ in range(8)] + draw.sample(range(100, 125), 22))) for i in range(300)]
+    near_pairs = spot_fingerprints._near_pairs
+    monkeypatch.setattr(spot_fingerprints, "_near_pairs", lambda pairs, *rest: seen.append(pairs.count()) or near_pairs(pairs, *rest))
+    found = spark.createDataFrame(rows, "doc_id long, own array<int>")
+    got = {r.doc_id: r.near_class for r in spot_fingerprints.near_copy_classes(found).collect()}
+    sets = {i: set(own) for i, own in rows}
+    alike = [(a, b) for a in sets for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert all(got[a] == got[b] for a, b in alike)
+    assert sum(seen) < 300 * 299 / 2
+
+
+@pytest.mark.parametrize("percent", [70, 80, 85, 90])
+def test_similar_small_sets_share_a_key(percent):
+    draw = random.Random(percent)
+    for _ in range(3_000):
+        a = {draw.randrange(1, 1 << 63) for _ in range(draw.randint(1, 25))}
+        b = set(draw.sample(sorted(a), draw.randint(max(len(a) - 3, 1), len(a)))) | {draw.randrange(1, 1 << 63) for _ in range(draw.randint(0, 2))}
+        if a != b and 100 * len(a & b) >= percent * len(a | b):
+            keys = [shingle_join.part_keys(np.array(sorted(s), np.uint64), percent) for s in (a, b)]
+            assert set(keys[0].tolist()) & set(keys[1].tolist())
+
+
+def test_short_texts_do_not_meet():
+    keys = [shingle_join.part_keys(np.array([h], np.uint64), 85) for h in range(1, 1_000)]
+    assert not any(map(len, keys))
+    draw = np.random.default_rng(2)
+    keys = np.concatenate([shingle_join.part_keys(np.sort(draw.integers(1, 1 << 62, 7).astype(np.uint64)), 85) for _ in range(5_000)])
+    assert len(np.unique(keys)) == len(keys)
+
+
 def test_toxicity_learns_from_examples_and_unlabelled_text(spark):
     """Made-up texts: a few marker words stand in for insults."""
     rng = random.Random(5)
