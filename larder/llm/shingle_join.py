@@ -60,17 +60,15 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     each set is cut for its own band and the one below. Empty parts say nothing and
     are left out as long as the others outnumber the possible differences.
 
-    Small sets are treated apart. The smallest are similar to equal ones only and need no
-    keys. The next ones may lack a single shingle of their partner, so their keys are those
-    of the set itself and of the set without each of its shingles.
+    Small sets are treated apart. The smallest are similar to equal ones only, so the set
+    as a whole is their key. The next ones may lack a single shingle of their partner, so
+    the set without each of its shingles is a key as well.
     """
-    n = len(hashes)
-    if 100 * n < percent * (n + 1):
-        return np.empty(0, np.uint64)
-    one_apart = []
+    n, one_apart = len(hashes), []
     if 100 * (n - 1) < percent * (n + 1):
         values = mix(hashes ^ np.uint64(percent))
-        one_apart = [mix(values.sum() - np.append(values, np.uint64(0)) + np.uint64(1))]
+        whole = 100 * n < percent * (n + 1)
+        one_apart = [mix(values.sum() - np.append(values[: 0 if whole else n], np.uint64(0)) + np.uint64(1))]
         if 100 * n < percent * (n + 2):
             return one_apart[0]
     keep = percent / 100

@@ -250,11 +250,10 @@ def test_similar_small_sets_share_a_key(percent):
 
 
 def test_short_texts_do_not_meet():
-    keys = [shingle_join.part_keys(np.array([h], np.uint64), 85) for h in range(1, 1_000)]
-    assert not any(map(len, keys))
     draw = np.random.default_rng(2)
-    keys = np.concatenate([shingle_join.part_keys(np.sort(draw.integers(1, 1 << 62, 7).astype(np.uint64)), 85) for _ in range(5_000)])
-    assert len(np.unique(keys)) == len(keys)
+    for n in (1, 2, 5, 7, 10):
+        keys = np.concatenate([shingle_join.part_keys(np.sort(draw.integers(1, 1 << 62, n).astype(np.uint64)), 85) for _ in range(5_000)])
+        assert len(np.unique(keys)) == len(keys)
 
 
 def test_toxicity_learns_from_examples_and_unlabelled_text(spark):
