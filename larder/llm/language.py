@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.tokens import LOWER, text_groups
 
-# The dictionary of a language: the first characters of so many texts, in the order of a hash of the id.
+# The dictionary of a language: a piece of so many different texts, in the order of a hash of the text.
 SAMPLE_TEXTS = 96
 SAMPLE_CHARACTERS = 1_000
 # Texts are compressed in pieces, so that the dictionary keeps counting in long ones.
@@ -26,7 +25,6 @@ LEAST_MARGIN = 0.01
 
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _ASCII_LETTER = np.zeros(256, bool)
 _ASCII_LETTER[[*range(65, 91), *range(97, 123)]] = True
 # Lower-cased letters stay, other ASCII becomes a blank, and UTF-8 bytes outside ASCII stay as they are.
@@ -34,10 +32,18 @@ _PLAIN = np.where(_ASCII_LETTER | (np.arange(256) > 127), LOWER, 32).astype(np.u
 
 
 def language_samples(docs: DataFrame) -> dict[str, bytes]:
-    """Sample text of every language in ``docs`` (``doc_id, text, lang``), bounded per language."""
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = docs.where("lang is not null and length(text) > 0").select("doc_id", "lang", F.left("text", F.lit(SAMPLE_CHARACTERS)).alias("text"))
-    rows = known.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= SAMPLE_TEXTS).orderBy("lang", "_n").collect()
+    """Sample text of every language in ``docs`` (``doc_id, text, lang``), bounded per language.
+
+    Each piece is taken from anywhere in its text, and copies of a text count once, so
+    neither a notice that many texts begin with nor a text with many copies fills a sample.
+    """
+    known = docs.where("lang is not null and length(text) > 0").withColumn("_draw", F.xxhash64("text"))
+    first = Window.partitionBy("lang").orderBy("_draw")
+    drawn = known.select("lang", "_draw").distinct().withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= SAMPLE_TEXTS)
+    places = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1
+    piece = F.substring("text", (F.pmod(F.xxhash64("_draw"), places) + 1).cast("int"), F.lit(SAMPLE_CHARACTERS))
+    picked = known.join(F.broadcast(drawn), ["lang", "_draw"]).select("lang", "_n", piece.alias("text"))
+    rows = picked.dropDuplicates(["lang", "_n"]).orderBy("lang", "_n").collect()
     samples: dict[str, list[str]] = {}
     for row in rows:
         samples.setdefault(row["lang"], []).append(row["text"])
@@ -77,7 +83,7 @@ def plain_words(data: np.ndarray) -> np.ndarray:
 
 def has_letter(data: np.ndarray) -> bool:
     """Whether UTF-8 bytes hold a letter of any script."""
-    return bool(_ASCII_LETTER[data].any()) or bool((data > 127).any() and _LETTER.search(data.tobytes().decode()))
+    return bool(_ASCII_LETTER[data].any()) or bool((data > 127).any() and any(map(str.isalpha, data.tobytes().decode())))
 
 
 def identify_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:

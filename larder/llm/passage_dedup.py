@@ -2,10 +2,12 @@
 
 Every window of ``width`` words begins a suffix of its document. In the suffix tree of
 all documents, two suffixes share a node ``width`` words deep exactly when their windows
-are equal. A node is named by the hash of the words that lead to it, and the leading bits
-of the names split the tree into groups of suffixes that fit into memory, more bits for a
-larger corpus. Each group's nodes with several leaves are repeats; the earliest leaf
-keeps its words. Neighbouring repeated windows make up the longest repeated passages.
+are equal. A node is named by the hash of the words that lead to it. One short run of words
+near the start of a suffix, the one with the least hash, decides which group it belongs to:
+neighbours mostly have it in common and stay together. Leading bits of that hash split the
+tree into groups that fit into memory, more bits for a larger corpus. Each group's nodes
+with several leaves are repeats; the earliest leaf keeps its words. Neighbouring repeated
+windows make up the longest repeated passages.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.tokens import AS_WRITTEN, NOT_BLANK, shingle_hashes, text_groups, word_hashes
+from larder.llm.tokens import AS_WRITTEN, NOT_BLANK, mix, shingle_hashes, text_groups, word_hashes
 from larder.llm.work import written
 from larder.operators.joins import lookup_side
 
@@ -26,19 +28,35 @@ GROUP_BYTES = 8 << 20
 # Bytes of text whose windows are compared before they leave a task.
 RUN_BYTES = 2 << 20
 
+# Groups are at least two to the power of this, so that small tables are cut up like large ones.
+LEAST_BITS = 8
+
 _PLACES = "doc_id long, starts binary"
 
 
-def _leaves(ids: np.ndarray, words: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Name of the deep node, document and first word of every window, in the order of document and place."""
-    names, docs, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+def _least_ahead(values: np.ndarray, n: int) -> np.ndarray:
+    """The least of every ``n`` values in a row."""
+    done = 1
+    while done < n:
+        step = min(done, n - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _leaves(ids: np.ndarray, words: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Node, anchor, document and first word of every window, in the order of document and place."""
+    names, anchors, docs, starts = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+    short = max(2 * width // 5, 1)
     for i in np.argsort(ids, kind="stable"):
         n = int(at[i + 1] - at[i]) - width + 1
         if n > 0:
-            names.append(shingle_hashes(words[at[i] : at[i + 1]], width))
+            text = words[at[i] : at[i + 1]]
+            names.append(shingle_hashes(text, width))
+            anchors.append(_least_ahead(shingle_hashes(text, short), width - short + 1))
             docs.append(np.full(n, ids[i]))
             starts.append(np.arange(n, dtype=np.int32))
-    return np.concatenate(names), np.concatenate(docs), np.concatenate(starts)
+    return tuple(np.concatenate(c) for c in (names, anchors, docs, starts))
 
 
 def _later_leaves(names: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -58,6 +76,11 @@ def _by_document(docs: np.ndarray, starts: np.ndarray) -> tuple[list[int], list[
     return docs[np.concatenate([[0], cuts])].tolist() if len(docs) else [], [p.tobytes() for p in pieces]
 
 
+def _steps(starts: np.ndarray) -> bytes:
+    """Places as differences, which are mostly one and compress well."""
+    return np.diff(starts, prepend=np.int32(0)).astype(np.int32).tobytes()
+
+
 def _emit_leaves(width: int, bits: int):
     """Windows by group; those that repeat an earlier one of the same run of texts are only named as such (group -1)."""
     schema = pa.schema([("group", pa.int32()), ("names", pa.binary()), ("doc_id", pa.binary()), ("starts", pa.binary())])
@@ -67,9 +90,10 @@ def _emit_leaves(width: int, bits: int):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for row, data, bounds in text_groups(batch.column("text"), RUN_BYTES):
                 words, at = word_hashes(data, bounds, NOT_BLANK, letters=AS_WRITTEN)
-                names, docs, starts = _leaves(ids[row : row + len(bounds) - 1], words, at, width)
+                names, anchors, docs, starts = _leaves(ids[row : row + len(bounds) - 1], words, at, width)
                 later = _later_leaves(names, docs, starts)
-                group = (names >> np.uint64(64 - bits)).astype(np.int32) if bits else np.zeros(len(names), np.int32)
+                # Least hashes are small ones, so they are mixed before their leading bits are taken.
+                group = (mix(anchors) >> np.uint64(64 - bits)).astype(np.int32)
                 # Known repeats travel with some group, which passes them on.
                 rows = []
                 for known in (False, True):
@@ -78,7 +102,7 @@ def _emit_leaves(width: int, bits: int):
                     cuts = np.flatnonzero(np.diff(group[which])) + 1
                     for part in np.split(which, cuts) if len(which) else []:
                         label = b"" if known else names[part].tobytes()
-                        rows.append((int(group[part[0]]), label, docs[part].tobytes(), starts[part].tobytes()))
+                        rows.append((int(group[part[0]]), label, docs[part].tobytes(), _steps(starts[part])))
                 if rows:
                     columns = zip(*rows, strict=True)
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
@@ -91,7 +115,7 @@ def _group_repeats(table: pa.Table) -> pa.Table:
     docs, starts = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
     open_ = [(np.empty(0, np.uint64), docs[0], starts[0])]
     for label, d, s in zip(*(table.column(c).to_pylist() for c in ("names", "doc_id", "starts")), strict=True):
-        d, s = np.frombuffer(d, np.int64), np.frombuffer(s, np.int32)
+        d, s = np.frombuffer(d, np.int64), np.cumsum(np.frombuffer(s, np.int32), dtype=np.int32)
         if label:
             open_.append((np.frombuffer(label, np.uint64), d, s))
         else:
@@ -110,7 +134,7 @@ def _group_repeats(table: pa.Table) -> pa.Table:
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id, starts``: first words (32-bit numbers) of the windows of each document that stand earlier, too."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(int(size) // GROUP_BYTES, 1).bit_length()
+    bits = max(int(size // GROUP_BYTES).bit_length(), LEAST_BITS)
     leaves = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _emit_leaves(width, min(bits, 30)), "group int, names binary, doc_id binary, starts binary"
     )

@@ -143,12 +143,13 @@ def near_copy_classes(found: DataFrame, least: float = SIMILAR) -> DataFrame:
     keyed = found.select("doc_id", F.when(F.size("own") > 0, F.xxhash64("own")).alias("set_id"))
     first = found.where(F.size("own") > 0).groupBy(F.xxhash64("own").alias("set_id")).agg(F.min("doc_id").alias("id"), F.first("own").alias("own"))
     sets = written(first, "spot-sets")
-    each = sets.select("set_id", F.size("own").alias("n"), length_partition(F.col("own")).alias("part"), F.explode("own").alias("signature"))
+    each = sets.select("set_id", F.explode("own").alias("signature"))
+    sizes = sets.select("set_id", F.size("own").alias("n"), length_partition(F.col("own")).alias("part"))
     counts = written(each.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1"), "spot-counts")
     # The rarest signatures come first. Those of one set only lead to no other, but take their places.
-    shared = each.join(lookup_side(counts), "signature").groupBy("set_id", "n", "part").agg(
+    shared = each.join(lookup_side(counts), "signature").groupBy("set_id").agg(
         F.array_sort(F.collect_list(F.struct("sets", "signature"))).alias("ranked")
-    )
+    ).join(sizes, "set_id")
     places = F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1 - (F.col("n") - F.size("ranked"))
     prefix = F.slice("ranked", 1, F.greatest(places, F.lit(0)).cast("int"))
     rare = shared.select("set_id", "part", F.explode(prefix["signature"]).alias("signature"))

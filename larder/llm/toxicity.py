@@ -23,6 +23,7 @@ TELLING = 0.7
 TERM_BYTES = (None, 8, 7, 6, 5, 4)
 # Hashes of terms that stand for a text when near copies are looked for.
 SKETCH = 8
+COUNTED_TEXTS = 500
 
 
 class Model(NamedTuple):
@@ -54,10 +55,11 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and other texts hold each term, added up batch by batch before they are shuffled."""
+    """How many toxic and other texts hold each term, added up for some texts at a time before they are shuffled."""
     for batch in batches:
-        toxic, texts = batch.column("toxic").to_numpy(), list(_distinct_terms(batch.column("text")))
-        if texts:
+        for row in range(0, batch.num_rows, COUNTED_TEXTS):
+            some = batch.slice(row, COUNTED_TEXTS)
+            toxic, texts = some.column("toxic").to_numpy(), list(_distinct_terms(some.column("text")))
             terms, at = np.unique(np.concatenate(texts), return_inverse=True)
             is_toxic = np.repeat(toxic, [len(t) for t in texts])
             n = [np.bincount(at[is_toxic == y], minlength=len(terms)) for y in (1, 0)]

@@ -256,6 +256,20 @@ def test_short_texts_do_not_meet():
         assert len(np.unique(keys)) == len(keys)
 
 
+def test_samples_take_copies_once_and_pieces_from_anywhere(spark):
+    notice = "common notice " * 100
+    rows = [(i, notice + f"own{i} " * 300, "en") for i in range(40)] + [(100 + i, "copied text", "en") for i in range(200)]
+    sample = language.language_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["en"]
+    assert sample.count(b"copied text") == 1
+    assert sample.count(b"own") > sample.count(b"common")
+
+
+def test_digits_of_any_kind_are_no_letters():
+    has = lambda text: language.has_letter(np.frombuffer(text.encode(), np.uint8))
+    assert not any(map(has, ("5\u00b2", "\u00bd", "\u2460", "12 _ !", "")))
+    assert all(map(has, ("a", "\u00e9", "5\u00b2 \u4e2d")))
+
+
 def test_toxicity_learns_from_examples_and_unlabelled_text(spark):
     """Made-up texts: a few marker words stand in for insults."""
     rng = random.Random(5)
