@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from larder.llm.tokens import AS_WRITTEN, NOT_BLANK, mix, shingle_hashes, text_groups, word_hashes
 from larder.llm.work import written
-from larder.operators.joins import lookup_side
 
 # Bytes of text in a group of suffixes: about a million windows, held with their places in some 50 MB.
 GROUP_BYTES = 8 << 20
@@ -182,7 +181,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     repeat an id count as versions of one document: equal ones don't repeat each other, and
     a window removed from one of them goes from all. Rows without an id stay whole.
     """
-    found = lookup_side(written(repeated_windows(docs, width), "passage-places"))
+    # The places grow with the corpus, so they are never sent to every executor.
+    found = repeated_windows(docs, width).hint("merge")
     joined = docs.select(F.col("doc_id").cast("long"), "text").join(found, "doc_id", "left")
     return joined.mapInArrow(
         _without_windows(width), "doc_id long, n_words long, n_removed long, kept_text string, passages array<array<long>>"
