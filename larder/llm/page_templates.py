@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,13 +25,20 @@ LEFT_OUT = frozenset(
     "nav header footer aside form button select textarea script style noscript template iframe object svg canvas head "
     "menu dialog".split()
 )
-# Names of classes, ids and roles that mark parts beside the main text.
-BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|sidebar|cookies?|"
+# Words of classes, ids and roles that mark parts beside the main text, and words that may stand with them in a name.
+_BESIDE = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|sidebar|cookies?|"
     r"consent|notices?|popup|modal|newsletter|subscribe|share|social|related|comments?|disqus\w*|complementary|"
-    r"contentinfo|search)(?:$|[\s_-])",
-    re.I,
+    r"contentinfo|search)"
 )
+_WITH_IT = (
+    r"(?:site|page|main|top|bottom|left|right|inner|outer|box|block|bar|area|list|links?|items?|section|wrapper|container|"
+    r"widget|slot|unit|buttons?|form|posts?|articles?|stories|content|text|user|reader|entry|signup|thread|sticky|\d+)"
+)
+# The whole name must say so: "site-header" does, "has-sidebar", "no-comments" and "related-work" don't.
+BESIDE = re.compile(rf"(?<!\S)(?:{_WITH_IT}[_-]+)*{_BESIDE}(?:[_-]+(?:{_BESIDE}|{_WITH_IT}))*(?!\S)", re.I)
+# Elements that hold a page's main text, where it has them.
+ROOTS = ("article", "main")
 # Elements whose text is a block of its own; all others run on within a line.
 BLOCKS = frozenset(
     "address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li "
@@ -47,12 +55,13 @@ ENDS = {tag: frozenset({"p"}) for tag in BLOCKS} | {
     "th": frozenset({"p", "td", "th"}),
 }
 
+# Markup left open reaches to the end of the page, so that no part of a page is read twice.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|textarea|title|noscript|iframe)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe)\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>=]++|=)*+)(?:>|\Z)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 class Element(NamedTuple):
@@ -69,10 +78,14 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str, bool]]]:
     """Elements of a page in order, and its runs of text as (element, text, whether a new block begins)."""
     elements: list[list] = [["", 0, len(page), -1, False]]
     texts, open_, at, fresh = [], [0], 0, True
+    # How many elements of each tag are open, to look for one only where there is one.
+    count: Counter[str] = Counter()
 
     def close(until: int, end: int) -> None:
         while len(open_) > until:
-            elements[open_.pop()][2] = end
+            element = elements[open_.pop()]
+            element[2] = end
+            count[element[0]] -= 1
 
     for m in _MARKUP.finditer(page):
         if m.start() > at:
@@ -84,7 +97,7 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str, bool]]]:
             continue
         fresh = fresh or tag in BLOCKS
         if m[2]:
-            for depth in range(len(open_) - 1, 0, -1):
+            for depth in range(len(open_) - 1 if count[tag] else 0, 0, -1):
                 if elements[open_[depth]][0] == tag:
                     close(depth, m.end())
                     break
@@ -96,6 +109,8 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str, bool]]]:
             continue
         ends = ENDS.get(tag, ())
         for depth in range(len(open_) - 1, 0, -1):
+            if not any(count[other] for other in ends):
+                break
             if elements[open_[depth]][0] in ends:
                 close(depth, m.start())
             elif elements[open_[depth]][0] in BLOCKS:
@@ -103,21 +118,56 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str, bool]]]:
         names = " ".join(x or y or z for x, y, z in _NAMES.findall(m[4])) if m[4] else ""
         elements.append([tag, m.start(), len(page), open_[-1], bool(names and BESIDE.search(names))])
         open_.append(len(elements) - 1)
+        count[tag] += 1
     if at < len(page):
         texts.append((open_[-1], page[at:], fresh))
     return [Element(*e) for e in elements], texts
 
 
 def subtree_hashes(page: str, elements: list[Element]) -> list[int]:
-    """64-bit hash of every element with all it holds, as signed numbers."""
-    return [(xxhash.xxh3_64_intdigest(page[e.start : e.end].encode()) ^ (1 << 63)) - (1 << 63) for e in elements]
+    """64-bit hash of every element with all it holds, as signed numbers.
+
+    An element is hashed from its own markup and text and the hashes of the elements
+    in it, so that a page costs the same however deep its elements lie.
+    """
+    inner: list[list[int]] = [[] for _ in elements]
+    for i, e in enumerate(elements[1:], 1):
+        inner[e.parent].append(i)
+    hashes = [0] * len(elements)
+    for i in range(len(elements) - 1, -1, -1):
+        pieces, at = [], elements[i].start
+        for k in inner[i]:
+            pieces += [page[at : elements[k].start], f"\0{hashes[k]}\0"]
+            at = elements[k].end
+        pieces.append(page[at : elements[i].end])
+        hashes[i] = xxhash.xxh3_64_intdigest("".join(pieces).encode()) - (1 << 63)
+    return hashes
+
+
+def _beside(elements: list[Element]) -> list[bool]:
+    """Whether each element, or one that it lies in, is beside the main text by its tag or name.
+
+    A form around an article is only a wrapper, and the header of an article that holds
+    its title belongs to it.
+    """
+    holds: list[set[str]] = [set() for _ in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        holds[elements[i].parent] |= holds[i] | ({elements[i].tag} & {*ROOTS, "h1"})
+    article, out = [False], [False]
+    for i, e in enumerate(elements[1:], 1):
+        within = article[e.parent]
+        article.append(within or e.tag == "article")
+        wrapper = (e.tag == "form" and not holds[i].isdisjoint(ROOTS)) or (e.tag == "header" and within and "h1" in holds[i])
+        named = e.beside and e.tag not in ("html", "body", "main") and (within or e.tag != "article")
+        out.append(out[e.parent] or (not wrapper and (e.tag in LEFT_OUT or named)))
+    return out
 
 
 def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The article of a page: its blocks in order, one per line, white space within a block as one blank.
 
-    If the page has ``article`` or ``main`` elements, only they count. Elements that
-    are beside the main text by tag or name are left out, and so are those in
+    If the page has ``article`` or ``main`` elements, only they count: the articles, unless
+    most of the text in ``main`` lies outside them. Elements that are beside the main text by tag or name are left out, and so are those in
     ``template``, by subtree hash. A site may carry the same article on many pages,
     so the article itself, its text blocks, and a part holding more than half of its
     text stay.
@@ -126,12 +176,15 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
 
 
 def _kept_text(page: str, elements: list[Element], texts: list[tuple[int, str, bool]], template: frozenset[int] = frozenset()) -> str:
-    roots = {e.tag for e in elements} & {"article", "main"}
-    root = "article" if "article" in roots else "main" if roots else ""
-    inside, out = [not root], [False]
-    for e in elements[1:]:
-        inside.append(inside[e.parent] or e.tag == root)
-        out.append(out[e.parent] or e.tag in LEFT_OUT or (e.beside and e.tag not in ("html", "body", root)))
+    out, within = _beside(elements), {tag: [False] for tag in ROOTS}
+    for tag, inside in within.items():
+        for e in elements[1:]:
+            inside.append(inside[e.parent] or e.tag == tag)
+    length = {tag: sum(len(text.strip()) for i, text, _ in texts if inside[i] and not out[i]) for tag, inside in within.items()}
+    root = next((tag for tag in ROOTS if any(within[tag])), "")
+    if any(within["main"]) and 2 * length["article"] < length["main"]:
+        root = "main"
+    inside = within[root] if root else [True] * len(elements)
     if template:
         hashes = subtree_hashes(page, elements)
         size = [0] * len(elements)

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -307,6 +308,34 @@ def test_main_text():
     assert page_templates.main_text(None) == page_templates.main_text("") == ""
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<body><form><nav>n</nav><article><p>Text</article></form>", "Text"),
+        ('<div class="layout has-sidebar"><article><p>Text</article><div class="site-sidebar">s</div></div>', "Text"),
+        ('<div class="page no-comments"><p>Text</p></div>', "Text"),
+        ("<main><p>A long text that makes up the page</p><article>Teaser</article></main>", "A long text that makes up the page\nTeaser"),
+        ("<article>Teaser</article><main><p>A long text that makes up the page</p></main>", "A long text that makes up the page"),
+        ('<article><p>Text<section class="related-work"><p>Work</section><div class="related-posts">r</div></article>', "Text\nWork"),
+        ("<article><header><h1>Title</h1></header><p>Text</p><header>h</header></article>", "Title\nText"),
+        ('<article><p>Text</p><article class="comment">c</article></article>', "Text"),
+        ("<article><p don't>Text</p><p title=\"a > b\">More</p></article>", "Text\nMore"),
+    ],
+)
+def test_page_layouts_keep_their_article(page, text):
+    assert page_templates.main_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<b>", "<li><b>", "<div>", '<a b="', "<a b='c\" ", "<!", "<script", "</i><b>", "<b></i>x"])
+def test_markup_left_open_takes_time_by_length_only(piece):
+    page = piece * (200_000 // len(piece))
+    began = time.process_time()
+    elements, _ = page_templates.read_page(page)
+    page_templates.subtree_hashes(page, elements)
+    page_templates.main_text(page, frozenset({1}))
+    assert time.process_time() - began < 3
+
+
 def test_site_template_goes_and_repeated_articles_stay(spark):
     page = lambda i: f"<body><div>Site name</div><div><p>Text {i} of its own, longer than the rest</p></div></body>"
     same = "<body><article><p>The same article</p></article></body>"
