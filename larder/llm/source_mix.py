@@ -91,7 +91,11 @@ def document_copies(docs: DataFrame, weights: tuple = WEIGHTS, most_repeats: int
 
 
 def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it; the columns stay as they are."""
-    copies = written(document_copies(docs, weights, most_repeats).select("doc_id", "copies").distinct(), "mix-copies")
-    picked = docs.join(lookup_side(copies.select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))), F.col("doc_id") == F.col("_id"))
+    """The rows of ``docs``, each as often as the mix takes it; the columns stay as they are.
+
+    An id may stand under several sources, or be null: each row is taken at its own source's rate.
+    """
+    copies = written(document_copies(docs, weights, most_repeats).select("doc_id", "source", "copies").distinct(), "mix-copies")
+    side = lookup_side(copies.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies")))
+    picked = docs.join(side, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
     return picked.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))).select(docs.columns)

@@ -162,6 +162,14 @@ def test_source_targets_and_copies(docs, texts):
     assert mixed.count() == sum(r.copies for r in rows)
 
 
+def test_an_id_under_two_sources_is_mixed_row_by_row(spark):
+    rows = [(1, "a b c", "x"), (1, "d e f", "y"), (2, "g h i", "x"), (None, "j k l", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = {(r.doc_id, r.source): r.copies for r in source_mix.document_copies(docs).collect()}
+    got = collections.Counter((r.doc_id, r.source) for r in source_mix.mix_sources(docs).collect())
+    assert got == collections.Counter(want) and sum(want.values()) > 0
+
+
 def test_hilbert_index_visits_neighbours():
     cells = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     index = curve_shards.hilbert_index(cells, bits=3)
