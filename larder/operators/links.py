@@ -45,9 +45,14 @@ def page_anchors(pages: DataFrame) -> DataFrame:
         "task_id", "crawl_id", F.col("url").alias("src_url"), "fetched_at",
         page_dom(F.col("html"), None, anchors=True).alias("_dom"),
     )
+    return anchors_of(parsed, "_dom.hrefs")
+
+
+def anchors_of(parsed: DataFrame, hrefs: str) -> DataFrame:
+    """One row per href of every parsed page, in document order (``pos`` from 1)."""
     return parsed.select(
         "task_id", "crawl_id", "src_url", "fetched_at",
-        F.posexplode("_dom.hrefs").alias("pos", "href"),
+        F.posexplode(hrefs).alias("pos", "href"),
     ).withColumn("pos", (F.col("pos") + 1).cast("int"))
 
 

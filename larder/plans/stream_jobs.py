@@ -18,8 +18,9 @@ from larder.operators import frontier, links, metrics
 from larder.plans import inputs
 from larder.schemas import RECIPE, RECIPE_COLUMNS
 from larder.session import make_dirs, work_dir
+from larder.sources import mirror
 from larder.sources.tables import table_path
-from larder.streaming import pipeline
+from larder.streaming import loader, pipeline
 
 
 def _table_glob(table_dir: str, name: str) -> str:
@@ -103,23 +104,36 @@ def stream_latency(spark: SparkSession, table_dir: str) -> DataFrame:
     return metrics.stage_latency_report(timelines)
 
 
+# Parts of equal length that the arrivals of `stream_fetch` are split into.
+ARRIVAL_PERIODS = 4
+
+
 def stream_fetch(spark: SparkSession, table_dir: str) -> DataFrame:
     """Load attempts of the streaming loader over the page snapshot, with limits changing mid-run.
 
-    The frontier stream is each crawl's seed followed by its stored URLs, in
-    arrival files per depth.
+    A crawl's seed arrives when the crawl is requested, its other URLs when the store first
+    has them. Arrivals come in periods; after each, the loader goes on from its checkpoint
+    with the limits then in force.
     """
     out = work_dir(spark, "stream-fetch")
     source = os.path.join(out, "input")
+    requested = inputs.crawl_requests(spark, table_dir).select("crawl_id", "requested_at")
     seeds = inputs.seeds(spark, table_dir)
-    seeds.select("crawl_id", "url", F.lit(0).alias("depth")).write.mode("overwrite").parquet(
-        os.path.join(source, "part=0"))
-    stored = inputs.pages(spark, table_dir).select("crawl_id", "url").distinct()
-    stored.join(seeds.select("crawl_id", F.col("url").alias("_seed")), "crawl_id").where(
-        F.col("url") != F.col("_seed")).select("crawl_id", "url", F.lit(1).alias("depth")).write.mode(
-        "overwrite").parquet(os.path.join(source, "part=1"))
-    stream = pipeline.file_stream(spark, os.path.join(source, "*"), schemas.FRONTIER_URL)
+    first = seeds.join(requested, "crawl_id").select("crawl_id", "url", F.lit(0).alias("depth"), "requested_at")
+    stored = inputs.pages(spark, table_dir).select("crawl_id", "url", F.lit(1).alias("depth"), "fetched_at")
+    arrivals = first.union(stored).groupBy("crawl_id", "url").agg(
+        F.min("depth").alias("depth"), F.min("requested_at").alias("arrived_at")
+    )
+    arrivals.write.parquet(os.path.join(out, "arrivals"))
+    arrivals = spark.read.schema(schemas.FRONTIER_URL).parquet(os.path.join(out, "arrivals"))
+    at = F.unix_micros("arrived_at")
+    span = arrivals.agg(F.min(at).alias("begin"), F.max(at).alias("end")).first()
+    begin, length = span["begin"] or 0, ((span["end"] or 0) - (span["begin"] or 0)) // ARRIVAL_PERIODS + 1
     limits = frontier.effective_page_limits(inputs.crawl_requests(spark, table_dir), inputs.limit_changes(spark, table_dir))
-    pipeline.fetch_stream(stream, seeds, limits, inputs.pages(spark, table_dir),
-                          os.path.join(out, "out"), os.path.join(out, "checkpoint"))
-    return spark.read.parquet(os.path.join(out, "out", "attempts"))
+    for period in range(ARRIVAL_PERIODS):
+        due = arrivals.where(F.floor((at - begin) / length) == period)
+        due.write.parquet(os.path.join(source, f"period={period}"))
+        stream = pipeline.file_stream(spark, os.path.join(source, "*"), schemas.FRONTIER_URL, files_per_batch=10_000)
+        loader.fetch_stream(stream, seeds, lambda: limits, mirror.snapshot_loader(inputs.pages(spark, table_dir)),
+                            os.path.join(out, "out"), os.path.join(out, "checkpoint"))
+    return spark.read.parquet(os.path.join(out, "out", "attempts")).drop("batch")

@@ -91,4 +91,11 @@ FRONTIER_URL = T.StructType([
     T.StructField("crawl_id", T.LongType()),
     T.StructField("url", T.StringType()),
     T.StructField("depth", T.IntegerType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
+PAGE_LINK = T.StructType([
+    T.StructField("crawl_id", T.LongType()),
+    T.StructField("src_url", T.StringType()),
+    T.StructField("url", T.StringType()),
 ])

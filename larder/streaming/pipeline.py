@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.operators import extract, frontier, links, metrics
-from larder.schemas import RECIPE_COLUMNS, STAGES
-from larder.session import path_exists
-from larder.sources import mirror
+from larder.functions.dom import page_dom
+from larder.operators import extract, links, metrics, pagestore
+from larder.profiles import RECIPE_PROFILE
+from larder.schemas import PAGE_LINK, RECIPE_COLUMNS, STAGES
+from larder.session import make_dirs
 
 SESSION_GAP = "1 hour"
 # Event name of the marker row that moves the watermark past the last sessions.
@@ -45,24 +46,37 @@ def run_until_drained(writer, checkpoint: str) -> None:
 def extract_stream(pages: DataFrame, crawls: DataFrame, exclusions: DataFrame, out: str, checkpoint: str) -> None:
     """Streaming parser: each arriving load gives at most one record and its outgoing links.
 
-    Redelivered loads are dropped by task id in checkpointed state. Per batch,
-    accepted records, rejects and links go to ``out/{recipes,rejects,links}``.
+    Redelivered loads are dropped by task id in checkpointed state. Each page is parsed
+    once. Per batch, accepted records and rejects go to ``out/{recipes,rejects}``. A second
+    stream passes on to ``out/links`` what no earlier batch found: ``crawl_id, src_url, url``
+    is there once, however often a page is loaded again.
     """
+    spark = pages.sparkSession
     fresh = pages.dropDuplicates(["task_id"])
+    found = os.path.join(out, "found-links")
+    make_dirs(spark, found)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(F.col("html").isNotNull()).persist()
-        candidates = extract.assemble_recipes(extract.recipe_parts(extract.page_nodes(batch)))
+        bodies = pagestore.spread_for_parsing(batch.where(F.col("html").isNotNull()))
+        parsed_path = batch_path(os.path.join(out, "parsed"), batch_id)
+        columns = [c for c in bodies.columns if c != "html"]
+        dom = bodies.select(*columns, page_dom(F.col("html"), RECIPE_PROFILE).alias("dom"))
+        dom.write.mode("overwrite").parquet(parsed_path)
+        parsed = spark.read.schema(dom.schema).parquet(parsed_path)
+
+        candidates = extract.assemble_recipes(extract.recipe_parts(parsed.select(*columns, "dom.nodes")))
         recipes, rejects = extract.validate_recipes(candidates)
         recipes.select(*RECIPE_COLUMNS).write.mode("overwrite").parquet(batch_path(os.path.join(out, "recipes"), batch_id))
         rejects.write.mode("overwrite").parquet(batch_path(os.path.join(out, "rejects"), batch_id))
-        found = links.kept_links(links.page_anchors(batch), crawls, exclusions)
-        found.select("crawl_id", "src_url", "url").dropDuplicates().write.mode("overwrite").parquet(
-            batch_path(os.path.join(out, "links"), batch_id)
-        )
-        batch.unpersist()
+        kept = links.kept_links(links.anchors_of(parsed.withColumnRenamed("url", "src_url"), "dom.hrefs"), crawls, exclusions)
+        kept.select("crawl_id", "src_url", "url").distinct().write.mode("overwrite").parquet(batch_path(found, batch_id))
 
-    run_until_drained(fresh.writeStream.foreachBatch(per_batch), checkpoint)
+    run_until_drained(fresh.writeStream.foreachBatch(per_batch), os.path.join(checkpoint, "pages"))
+    # The batches that were found since, all at once.
+    arriving = file_stream(spark, os.path.join(found, "*"), PAGE_LINK, files_per_batch=10_000)
+    first = arriving.dropDuplicates(["crawl_id", "src_url", "url"])
+    writer = first.writeStream.format("parquet").outputMode("append").option("path", os.path.join(out, "links"))
+    run_until_drained(writer, os.path.join(checkpoint, "links"))
 
 
 def new_links_stream(urls: DataFrame, sink: str, checkpoint: str) -> None:
@@ -113,45 +127,3 @@ def latency_stream(events: DataFrame, closing: DataFrame, sink: str, checkpoint:
     both = events.select("event", "task_id", "ts_ns").unionByName(closing.select("event", "task_id", "ts_ns"))
     timelines = session_timelines(both, lateness).where(F.col("events") > 0)
     run_until_drained(timelines.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
-
-
-def fetch_stream(frontier_urls: DataFrame, crawls: DataFrame, limits: DataFrame, pages: DataFrame,
-                 out: str, checkpoint: str) -> None:
-    """Streaming loader: admit arriving URLs against a running page count, then load them.
-
-    Every batch rereads the limits in force, counts the attempts written by
-    earlier batches, admits new URLs in (depth, url) order within each crawl's
-    remaining budget and looks them up in the page snapshot. URLs that do not
-    fit wait in ``out/waiting`` so a raised limit can admit them later.
-    """
-    spark = frontier_urls.sparkSession
-    attempts_root = os.path.join(out, "attempts")
-    waiting_root = os.path.join(out, "waiting")
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        in_force = limits.groupBy("crawl_id").agg(F.max_by("page_limit", "valid_from").alias("page_limit"))
-        earlier = [batch_path(attempts_root, b) for b in range(batch_id) if path_exists(
-            spark, os.path.join(batch_path(attempts_root, b), "_SUCCESS"))]
-        tried = spark.read.parquet(*earlier).select("crawl_id", "url") if earlier else None
-        arriving = batch.select("crawl_id", "url", "depth").dropDuplicates(["crawl_id", "url"])
-        waiting = [batch_path(waiting_root, b) for b in range(batch_id) if path_exists(
-            spark, os.path.join(batch_path(waiting_root, b), "_SUCCESS"))]
-        if waiting:
-            arriving = arriving.unionByName(spark.read.parquet(*waiting).select("crawl_id", "url", "depth"))
-            arriving = arriving.dropDuplicates(["crawl_id", "url"])
-        if tried is not None:
-            arriving = arriving.join(tried, ["crawl_id", "url"], "left_anti")
-            used = tried.groupBy("crawl_id").agg(F.count("*").alias("used"))
-        else:
-            used = crawls.select("crawl_id", F.lit(0).cast("long").alias("used"))
-        budgets = crawls.select("crawl_id").join(in_force, "crawl_id", "left").join(used, "crawl_id", "left").select(
-            "crawl_id", F.coalesce("page_limit", F.lit(0)).alias("page_limit"), F.coalesce("used", F.lit(0)).alias("used")
-        )
-        admitted = frontier.admit(arriving, budgets).drop("admitted_rank")
-        admitted = admitted.withColumn("task_id", frontier.task_id_for(F.col("crawl_id"), F.col("url")))
-        loaded = mirror.lookup_snapshot(admitted, pages)
-        loaded.write.mode("overwrite").parquet(batch_path(attempts_root, batch_id))
-        arriving.join(admitted.select("crawl_id", "url"), ["crawl_id", "url"], "left_anti").write.mode(
-            "overwrite").parquet(batch_path(waiting_root, batch_id))
-
-    run_until_drained(frontier_urls.writeStream.foreachBatch(per_batch), checkpoint)

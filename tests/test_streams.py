@@ -3,8 +3,11 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from larder import schemas
-from larder.plans import extraction_jobs, latency_jobs, link_jobs, stream_jobs
+from larder.operators import links
+from larder.plans import extraction_jobs, inputs, latency_jobs, link_jobs, stream_jobs
 from larder.streaming import pipeline
 from tests.conftest import rows_of
 
@@ -13,6 +16,19 @@ def test_stream_extract_equals_batch(spark, sf001):
     assert rows_of(stream_jobs.stream_extract(spark, sf001)) == rows_of(extraction_jobs.extract_recipes(spark, sf001))
 
 
+def test_links_of_reloaded_pages_are_written_once(spark, sf001, tmp_path):
+    """Pages in several files, one started after the other, and loaded again under new task ids."""
+    pages, crawls, exclusions = (read(spark, sf001) for read in (inputs.pages, inputs.seeds, inputs.exclusions))
+    again = pages.withColumn("task_id", -F.col("task_id") - 1)
+    source, out, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    for part, rows in enumerate((pages.where("task_id % 2 = 0"), pages.union(again))):
+        rows.coalesce(1).write.parquet(os.path.join(source, f"part={part}"))
+        stream = pipeline.file_stream(spark, os.path.join(source, "*"), schemas.FETCHED_PAGES)
+        pipeline.extract_stream(stream, crawls, exclusions, out, checkpoint)
+    want = links.kept_links(links.page_anchors(pages), crawls, exclusions).select("crawl_id", "src_url", "url").distinct()
+    assert rows_of(spark.read.parquet(os.path.join(out, "links"))) == rows_of(want)
+
+
 def test_stream_store_equals_batch(spark, sf001):
     assert rows_of(stream_jobs.stream_store(spark, sf001)) == rows_of(extraction_jobs.extract_recipes(spark, sf001))
 
