@@ -50,9 +50,12 @@ def run_crawl(spark: SparkSession, table_dir: str, unlimited: bool = False, stat
     )
 
 
-def crawl_site(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every URL each crawl admits, breadth first within scope, exclusions and page limit."""
-    return run_crawl(spark, table_dir)
+def crawl_site(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every URL each crawl admits, breadth first within scope, exclusions and page limit.
+
+    Pass the ``state_dir`` of a stopped crawl to go on after its last written round.
+    """
+    return run_crawl(spark, table_dir, state_dir=state_dir)
 
 
 def crawl_live_pages(spark: SparkSession, table_dir: str, load: crawl.Loader | None = None,
@@ -117,27 +120,29 @@ def unreachable_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     return stored.join(reached, ["crawl_id", "url"], "left_anti")
 
 
-def resume_crawl(spark: SparkSession, table_dir: str) -> DataFrame:
+def resume_crawl(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
     """URLs newly admitted when stopped crawls continue from an earlier run's seen set.
 
-    The earlier seen set is the state: its URLs are not admitted again and
-    their number is charged against the page limit. The grown seen set is
-    written beside the result, so a later restart does not admit these again.
+    URLs of the seen set are not admitted again and their number is charged against the
+    page limit. What a run admits is added to the seen set in ``state_dir``: a later run
+    with the same folder admits only what is new since, and one that was stopped midway
+    is done over.
     """
+    state = state_dir or work_dir(spark, "resume")
     seeds = inputs.seeds(spark, table_dir)
-    seen = inputs.seen_urls(spark, table_dir)
+    seen, run = inputs.seen_urls(spark, table_dir).select("crawl_id", "url"), 0
+    while path_exists(spark, os.path.join(state, f"run-{run:05d}", "_SUCCESS")):
+        seen = seen.unionByName(spark.read.parquet(os.path.join(state, f"run-{run:05d}")).select("crawl_id", "url"))
+        run += 1
     reached = run_crawl(spark, table_dir, unlimited=True)
-    fresh = reached.join(seen.select("crawl_id", "url"), ["crawl_id", "url"], "left_anti")
+    fresh = reached.join(seen, ["crawl_id", "url"], "left_anti")
     used = seen.groupBy("crawl_id").agg(F.count("*").alias("used"))
     budgets = seeds.join(used, "crawl_id", "left").select(
         "crawl_id", "page_limit", F.coalesce("used", F.lit(0)).alias("used")
     )
-    out = work_dir(spark, "resume")
-    admitted = frontier.admit(fresh, budgets).select(*crawl.ADMITTED_COLUMNS)
-    admitted.write.mode("overwrite").parquet(os.path.join(out, "admitted"))
-    result = spark.read.parquet(os.path.join(out, "admitted"))
-    frontier.grow_seen(seen, result).write.mode("overwrite").parquet(os.path.join(out, "seen"))
-    return result
+    added = os.path.join(state, f"run-{run:05d}")
+    frontier.admit(fresh, budgets).select(*crawl.ADMITTED_COLUMNS).write.mode("overwrite").parquet(added)
+    return spark.read.parquet(added)
 
 
 def _recipe_writer(spark: SparkSession, table_dir: str, out: str):

@@ -1,7 +1,7 @@
 """Streaming jobs: each reads its input as a stream, runs it to the end and reads the result back.
 
 A stream's checkpoint and outputs live in a new folder under the session's
-``spark.checkpoint.dir``. Inputs the streams need beyond the tables (the seed
+``spark.checkpoint.dir``, or in a lasting folder that is passed. Inputs the streams need beyond the tables (the seed
 and link stream, the closing marker) are derived from the tables with Spark
 and written as files the stream then reads.
 """
@@ -29,8 +29,8 @@ def _table_glob(table_dir: str, name: str) -> str:
     return path if os.path.isdir(path) else path[:-1] + "[t]"
 
 
-def _extracted(spark: SparkSession, table_dir: str) -> str:
-    out = work_dir(spark, "stream-extract")
+def _extracted(spark: SparkSession, table_dir: str, state_dir: str | None) -> str:
+    out = os.path.join(state_dir, "extract") if state_dir else work_dir(spark, "stream-extract")
     pages = pipeline.file_stream(spark, _table_glob(table_dir, "fetched_pages"), schemas.FETCHED_PAGES)
     pipeline.extract_stream(
         pages, inputs.seeds(spark, table_dir), inputs.exclusions(spark, table_dir),
@@ -39,9 +39,12 @@ def _extracted(spark: SparkSession, table_dir: str) -> str:
     return os.path.join(out, "out")
 
 
-def stream_extract(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Recipes from the page store read as a stream; links and rejects are written beside them."""
-    out = _extracted(spark, table_dir)
+def stream_extract(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Recipes from the page store read as a stream; links and rejects are written beside them.
+
+    Pass the ``state_dir`` of an earlier run to read only the page files that came since.
+    """
+    out = _extracted(spark, table_dir, state_dir)
     return spark.read.schema(RECIPE).parquet(os.path.join(out, "recipes")).select(*RECIPE_COLUMNS)
 
 
@@ -60,10 +63,13 @@ def stream_new_links(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(sink).select("crawl_id", "url")
 
 
-def stream_store(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Recipe records of the streaming parser appended to a file sink exactly once."""
-    extracted = _extracted(spark, table_dir)
-    out = work_dir(spark, "stream-store")
+def stream_store(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Recipe records of the streaming parser appended to a file sink exactly once, also over several runs.
+
+    Pass the ``state_dir`` of an earlier run to add to its records.
+    """
+    extracted = _extracted(spark, table_dir, state_dir)
+    out = os.path.join(state_dir, "store") if state_dir else work_dir(spark, "stream-store")
     records = pipeline.file_stream(spark, os.path.join(extracted, "recipes"), RECIPE, files_per_batch=8)
     sink = os.path.join(out, "recipes")
     pipeline.store_stream(records, sink, os.path.join(out, "checkpoint"))

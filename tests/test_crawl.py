@@ -128,6 +128,11 @@ def test_resume_skips_seen_and_charges_them(spark, store):
     assert sorted((r.url, r.depth) for r in got) == sorted(rest)
 
 
+def test_resumed_crawl_remembers_what_it_admitted(spark, store, tmp_path):
+    assert not crawl_jobs.resume_crawl(spark, store, str(tmp_path)).isEmpty()
+    assert crawl_jobs.resume_crawl(spark, store, str(tmp_path)).isEmpty()
+
+
 def test_unreachable_and_restart(spark, store):
     un = {r.url: r.rows for r in crawl_jobs.unreachable_pages(spark, store).where("crawl_id = 1").collect()}
     assert un == {"https://a.example/r/island": 1, "https://a.example/r/promo/9": 1}

@@ -29,8 +29,11 @@ def test_links_of_reloaded_pages_are_written_once(spark, sf001, tmp_path):
     assert rows_of(spark.read.parquet(os.path.join(out, "links"))) == rows_of(want)
 
 
-def test_stream_store_equals_batch(spark, sf001):
-    assert rows_of(stream_jobs.stream_store(spark, sf001)) == rows_of(extraction_jobs.extract_recipes(spark, sf001))
+def test_stream_store_equals_batch(spark, sf001, tmp_path):
+    want = rows_of(extraction_jobs.extract_recipes(spark, sf001))
+    assert rows_of(stream_jobs.stream_store(spark, sf001, str(tmp_path))) == want
+    # Started again without new pages, it adds nothing.
+    assert rows_of(stream_jobs.stream_store(spark, sf001, str(tmp_path))) == want
 
 
 def test_stream_new_links_emits_each_once(spark, sf001):
