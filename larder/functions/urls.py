@@ -169,6 +169,46 @@ def with_path_set(df: DataFrame, root: str, href: str, out: str) -> DataFrame:
     return df.withColumn(out, F.concat(origin(F.col(root)), F.col("_rooted_path"))).drop("_rooted_path")
 
 
+def with_followed(df: DataFrame, base: str, ref: str, out: str) -> DataFrame:
+    """Add ``out``: the web address that ``ref`` names on the page ``base``, without fragment, or null.
+
+    ``ref`` may be absolute or leave out the scheme, the host or leading folders. An
+    empty one, one that doesn't parse and one of another scheme than http(s) give null.
+    """
+    r = F.regexp_replace(F.col(ref), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    page = F.regexp_extract(F.col(base), r"^([^?#]*)", 1)
+    folder = F.concat(origin(F.col(base)), F.regexp_extract(url_path(F.col(base)), r"^(.*/)", 1))
+    text = (
+        F.when(r.rlike(_SCHEME), r)
+        .when(r.rlike(r"^[/\\]{2}"), F.concat(url_scheme(F.col(base)), F.lit(":"), r))
+        .when(r.rlike(r"^[/\\]"), F.concat(origin(F.col(base)), r))
+        .when(r.startswith("?"), F.concat(page, r))
+        .when(r.startswith("#"), page)
+        .when(r != "", F.concat(F.when(folder.endswith("/"), folder).otherwise(F.concat(folder, F.lit("/"))), r))
+    )
+    df = with_absolute_url(df.withColumn("_ref", text), "_ref", "_followed")
+    url = F.regexp_extract("_followed", r"^(https?://[^#]*)", 1)
+    return df.withColumn(out, F.when(url != "", url)).drop("_ref", "_followed")
+
+
+# Percent-encoded letters, digits, "-", ".", "_" and "~", which mean the same as the plain characters.
+_PLAIN_ESCAPE = r"^%(?:2[DEde]|3[0-9]|[46][1-9A-Fa-f]|[57][0-9Aa]|5[Ff]|7[Ee])$"
+
+
+_UNSAFE = r"[\x00-\x20\"<>`{}|\\^\x7f]"
+
+
+def uniform_escapes(text: Column) -> Column:
+    """``text`` with each character either plain or percent-encoded by one rule, so that equal paths are equal text."""
+    parts = F.transform(
+        F.regexp_extract_all(text, F.lit(r"(?s)%[0-9A-Fa-f]{2}|%|[^%]+"), 0),
+        lambda p: F.when(p.rlike(_PLAIN_ESCAPE), F.char(F.conv(F.substring(p, 2, 2), 16, 10).cast("long")))
+        .when(p.startswith("%"), F.upper(p))
+        .otherwise(p),
+    )
+    return percent_encode(F.when(text.contains("%"), F.array_join(parts, "")).otherwise(text), _UNSAFE)
+
+
 def url_path(url: Column) -> Column:
     """The path component of a serialised URL with an authority."""
     return F.regexp_extract(url, r"^[a-z][a-z0-9+.\-]*://[^/?#]*([^?#]*)", 1)

@@ -23,6 +23,8 @@ def estimated_bytes(df: DataFrame) -> int:
         elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, (T.StringType, T.BinaryType)):
             lengths = F.transform(f"`{field.name}`", lambda x: F.coalesce(F.octet_length(x), F.lit(0)) + 2 * FIELD_BYTES)
             width = width + F.coalesce(F.aggregate(lengths, F.lit(0), lambda a, b: a + b), F.lit(0))
+        elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
+            width = width + F.coalesce(F.octet_length(F.to_json(f"`{field.name}`")), F.lit(0))
         elif isinstance(field.dataType, T.ArrayType):
             width = width + 2 * FIELD_BYTES * F.greatest(F.size(f"`{field.name}`"), F.lit(0))
     return df.agg(F.sum(width)).first()[0] or 0

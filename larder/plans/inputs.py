@@ -36,3 +36,7 @@ def seen_urls(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def limit_changes(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "limit_changes")
+
+
+def responses(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_table(spark, table_dir, "raw_responses")

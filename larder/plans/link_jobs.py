@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.operators import frontier, importance, links, pagestore
+from larder.operators import frontier, importance, links, pagestore, robots
 from larder.operators.joins import lookup_side
 from larder.plans import inputs
 from larder.session import work_dir
@@ -237,3 +237,9 @@ def page_importance(spark: SparkSession, table_dir: str) -> DataFrame:
 def host_load_plan(spark: SparkSession, table_dir: str, host_buckets: int = http.HOST_BUCKETS) -> DataFrame:
     """Requests per host and fetch bucket of the URLs that the page limits admit next."""
     return http.load_plan(apply_page_limit(spark, table_dir), host_buckets)
+
+
+def robots_verdicts(spark: SparkSession, table_dir: str, crawler: str = "recipe-crawler") -> DataFrame:
+    """Whether each discovered link may be loaded under its site's ``robots.txt``."""
+    found = page_links(spark, table_dir).select("crawl_id", "url").distinct()
+    return robots.with_allowed(found, inputs.responses(spark, table_dir), crawler).select("crawl_id", "url", "allowed")

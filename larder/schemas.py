@@ -44,6 +44,26 @@ LIMIT_CHANGES = T.StructType([
     T.StructField("page_limit", T.LongType(), False),
 ])
 
+RAW_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType(), False),
+    T.StructField("url", T.StringType(), False),
+    T.StructField("received_at", T.TimestampType(), False),
+    T.StructField("http_status", T.IntegerType(), False),
+    T.StructField("headers", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ])), False),
+    T.StructField("body", T.BinaryType(), False),
+])
+
+RECIPE_EXAMPLES = T.StructType([
+    T.StructField("response_id", T.LongType(), False),
+    T.StructField("title", T.StringType(), True),
+    T.StructField("ingredients", T.ArrayType(T.StringType()), False),
+    T.StructField("steps", T.ArrayType(T.StringType()), False),
+    T.StructField("image_url", T.StringType(), True),
+])
+
 TABLES = {
     "crawl_requests": CRAWL_REQUESTS,
     "crawl_exclusions": CRAWL_EXCLUSIONS,
@@ -51,6 +71,8 @@ TABLES = {
     "stage_events": STAGE_EVENTS,
     "seen_urls": SEEN_URLS,
     "limit_changes": LIMIT_CHANGES,
+    "raw_responses": RAW_RESPONSES,
+    "recipe_examples": RECIPE_EXAMPLES,
 }
 
 INGREDIENT = T.StructType([
