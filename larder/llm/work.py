@@ -10,6 +10,9 @@ from larder.session import work_dir
 
 # Spark's setting to delete a query's shuffle files when it ends.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark's setting for the bytes of rows handed to a Python worker at a time, and how many
+# are: a worker and its executor hold several copies of them.
+BATCH, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -19,12 +22,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     executor is lost. What was shuffled for them is deleted right away.
     """
     path, conf = work_dir(df.sparkSession, name), df.sparkSession.conf
-    before = conf.get(CLEAN_UP, "false")
+    before = {CLEAN_UP: conf.get(CLEAN_UP, "false"), BATCH: conf.get(BATCH)}
     conf.set(CLEAN_UP, "true")
+    conf.set(BATCH, str(BATCH_BYTES))
     try:
         df.write.parquet(path)
     finally:
-        conf.set(CLEAN_UP, before)
+        for name, value in before.items():
+            conf.set(name, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
