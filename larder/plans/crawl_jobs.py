@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import crawl, frontier, limited_crawl, metrics
+from larder.operators import crawl, frontier, limited_crawl, metrics, savings
 from larder.plans import inputs
 from larder.schemas import RECIPE_COLUMNS
 from larder.session import checkpoint_root, file_fingerprint, path_exists, work_dir
@@ -231,3 +231,12 @@ def crawl_recipe_yield(spark: SparkSession, table_dir: str) -> DataFrame:
         "crawl_id", "depth", "admitted", "loaded",
         F.coalesce("recipes", F.lit(0)).alias("recipes"), F.coalesce("rejected", F.lit(0)).alias("rejected"),
     )
+
+
+def exclusion_savings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Page loads that excluding each folder of a site would save, and the recipes it would cost."""
+    seeds = inputs.seeds(spark, table_dir)
+    admitted = run_crawl(spark, table_dir, unlimited=True)
+    found = crawl.expand(admitted, page_anchors(spark, table_dir), seeds, inputs.exclusions(spark, table_dir))
+    recipes = page_graph(spark, table_dir).where("reason is null")
+    return savings.exclusion_savings(admitted, found, seeds, recipes)
