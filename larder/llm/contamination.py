@@ -17,7 +17,7 @@ from larder.operators.joins import ROW_BYTES, estimated_bytes, lookup_side
 # Consecutive words of an item that count as a copy of it.
 WINDOW = 13
 # Text covered by one suffix array; a longer document gets an array of its own.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 # Benchmark text searched for in one pass over the documents.
 BLOCK_BYTES = 16 << 20
 
