@@ -70,7 +70,7 @@ def stream_store(spark: SparkSession, table_dir: str, state_dir: str | None = No
     """
     extracted = _extracted(spark, table_dir, state_dir)
     out = os.path.join(state_dir, "store") if state_dir else work_dir(spark, "stream-store")
-    records = pipeline.file_stream(spark, os.path.join(extracted, "recipes"), RECIPE, files_per_batch=8)
+    records = pipeline.file_stream(spark, os.path.join(extracted, "recipes"), RECIPE)
     sink = os.path.join(out, "recipes")
     pipeline.store_stream(records, sink, os.path.join(out, "checkpoint"))
     return spark.read.schema(RECIPE).parquet(sink).select(*RECIPE_COLUMNS)
@@ -139,7 +139,7 @@ def stream_fetch(spark: SparkSession, table_dir: str) -> DataFrame:
     for period in range(ARRIVAL_PERIODS):
         due = arrivals.where(F.floor((at - begin) / length) == period)
         due.write.parquet(os.path.join(source, f"period={period}"))
-        stream = pipeline.file_stream(spark, os.path.join(source, "*"), schemas.FRONTIER_URL, files_per_batch=10_000)
+        stream = pipeline.file_stream(spark, os.path.join(source, "*"), schemas.FRONTIER_URL, batch_bytes=None)
         loader.fetch_stream(stream, seeds, lambda: limits, mirror.snapshot_loader(inputs.pages(spark, table_dir)),
                             os.path.join(out, "out"), os.path.join(out, "checkpoint"))
     return spark.read.parquet(os.path.join(out, "out", "attempts")).drop("batch")

@@ -36,6 +36,29 @@ def test_stream_store_equals_batch(spark, sf001, tmp_path):
     assert rows_of(stream_jobs.stream_store(spark, sf001, str(tmp_path))) == want
 
 
+def _batches(checkpoint) -> int:
+    return sum(name.isdigit() for name in os.listdir(os.path.join(checkpoint, "commits")))
+
+
+def test_small_page_files_share_a_batch(spark, sf001, tmp_path):
+    pages, crawls, exclusions = (read(spark, sf001) for read in (inputs.pages, inputs.seeds, inputs.exclusions))
+    pages.repartition(5).write.parquet(str(tmp_path / "in"))
+    stream = pipeline.file_stream(spark, str(tmp_path / "in"), schemas.FETCHED_PAGES)
+    pipeline.extract_stream(stream, crawls, exclusions, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert _batches(tmp_path / "checkpoint" / "pages") == 1
+    want = extraction_jobs.extract_recipes(spark, sf001)
+    assert rows_of(spark.read.schema(schemas.RECIPE).parquet(str(tmp_path / "out" / "recipes")).select(*want.columns)) == rows_of(want)
+
+
+def test_small_record_files_share_a_batch(spark, sf001, tmp_path):
+    want = extraction_jobs.extract_recipes(spark, sf001)
+    want.repartition(20).write.parquet(str(tmp_path / "in"))
+    stream = pipeline.file_stream(spark, str(tmp_path / "in"), schemas.RECIPE)
+    pipeline.store_stream(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert _batches(tmp_path / "checkpoint") == 1
+    assert rows_of(spark.read.schema(schemas.RECIPE).parquet(str(tmp_path / "out")).select(*want.columns)) == rows_of(want)
+
+
 def test_stream_new_links_emits_each_once(spark, sf001):
     got = stream_jobs.stream_new_links(spark, sf001)
     want = link_jobs.seed_frontier(spark, sf001).select("crawl_id", "url").unionByName(
