@@ -1,9 +1,12 @@
 """Recipe extraction on pages built here with the recipe site layout (made up for the tests)."""
 
+import re
+
 from pyspark.sql import functions as F
 
-from larder.functions import text
+from larder.functions import html_tree, text
 from larder.operators import extract
+from larder.profiles import RECIPE_PROFILE
 
 LAYOUT = """<html><head><meta charset="utf-8"><title>t</title></head><body>
 <div>top</div>
@@ -86,3 +89,24 @@ def test_rejects_in_order(spark):
     assert [r.id for r in recipes.collect()] == [4]
     assert sorted((r.task_id, r.reason) for r in rejects.collect()) == [
         (1, "empty title"), (2, "empty ingredients"), (3, "empty steps")]
+
+
+def test_pages_get_no_more_slots_than_they_need(spark):
+    nodes = "array<struct<field:string,pos:int,idx:int,value:string>>"
+    rows = [(n, [("paragraph", i, i, f"p{i}") for i in range(1, n + 1)]) for n in (0, 3, 12, 99)]
+    got = extract.with_paragraph_slots(spark.createDataFrame(rows, f"n int, nodes {nodes}"), RECIPE_PROFILE)
+    slots = {r.n: r._slots for r in got.collect()}
+    assert {n: len(s) for n, s in slots.items()} == {0: 9, 3: 9, 12: 13, 99: 99}
+    assert slots[3] == ["p1", "p2", "p3", "", "", "", "", "", ""] and slots[12][-2:] == ["p12", ""]
+
+
+def test_plain_and_odd_spelling_give_the_same_tree():
+    """Tags in capitals take the general way through the parser, plain ones the short way."""
+    plain = ('<html><head><title>t</title></head><body><div class="a" id="b" class="c">x &amp; y<p>one<p>two</p></div>'
+             '<ul><li>1<li><b>2</li></ul>tail<a href="/1">in<div>block</a>after</div><h2>h</h3></p><script>1 &lt; 2</script>&lt;end</body></html>')
+    odd = re.sub(r"<(/?)([a-z0-9]+)", lambda m: m[0].upper(), plain)
+
+    def shape(node):
+        return node if isinstance(node, str) else (node.tag, node.attrs, [shape(c) for c in node.children])
+
+    assert shape(html_tree.build_tree(plain)) == shape(html_tree.build_tree(odd))
