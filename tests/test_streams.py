@@ -137,3 +137,21 @@ def test_latency_is_the_same_from_one_file_and_from_four(spark, sf001, tmp_path)
     want = rows_of(stream_jobs.stream_latency(spark, sf001))
     assert len(want) == 7
     assert rows_of(stream_jobs.stream_latency(spark, str(tmp_path))) == want
+
+
+def test_state_partitions_follow_the_cores(spark, tmp_path):
+    """However many partitions the session shuffles into."""
+    urls = spark.range(50).selectExpr("id as crawl_id", "concat('https://h/', id) as url")
+    urls.write.parquet(str(tmp_path / "in"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    most = 3 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(most + 20))
+    try:
+        stream = pipeline.file_stream(spark, str(tmp_path / "in"), schemas.CRAWL_URL)
+        pipeline.new_links_stream(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 20)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = os.listdir(tmp_path / "checkpoint" / "state" / "0")
+    assert sum(name.isdigit() for name in state) == most
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 50
