@@ -75,3 +75,16 @@ def test_scope_and_exclusions_are_plain_text(spark):
     ex = spark.createDataFrame([(1, "https://h/r/promo"), (1, "https://H/r/ok")], "crawl_id long, prefix string")
     kept = links.drop_excluded(links.filter_scope(df), ex)
     assert sorted(r.url for r in kept.collect()) == ["https://h/r/ok", "https://h/rice"]
+
+
+def test_every_link_rule_is_counted_in_one_pass(spark):
+    """Made-up links of two crawls, one of them without exclusions."""
+    hrefs = ["", "/a/x.pdf", "https://other.example/p", "/a/no/1", "/a/yes"]
+    anchors = spark.createDataFrame([(c, h) for c in (1, 2) for h in hrefs], "crawl_id long, href string")
+    crawls = spark.createDataFrame([(c, "https://site.example/a") for c in (1, 2)], "crawl_id long, scope_prefix string")
+    exclusions = spark.createDataFrame([(1, "https://site.example/a/no"), (1, "https://site.example/b")], "crawl_id long, prefix string")
+    got = links.link_outcomes(anchors, crawls, exclusions)
+    rules = ["unresolved", "not_crawlable", "out_of_scope", "excluded", "kept"]
+    want = [(1, h, o) for h, o in zip(hrefs, rules)] + [(2, h, o) for h, o in zip(hrefs, [*rules[:3], "kept", "kept"])]
+    assert sorted((r.crawl_id, r.href, r.outcome) for r in got.collect()) == sorted(want)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Union") == 0
