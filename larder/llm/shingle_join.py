@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.tokens import NOT_BLANK, mix, shingle_hashes, text_groups, word_hashes
-from larder.llm.work import connected_groups, written
+from larder.llm.work import connected_groups, written, written_meanwhile
 from larder.operators.joins import lookup_side
 
 # Shingles of one side of a tile: 8 MB of sorted arrays.
@@ -182,23 +182,23 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     Sets are compared by 64-bit hashes. Documents with equal sets are one entry
     throughout, however many there are.
     """
-    profiles = written(
-        docs.select("doc_id", "text").mapInArrow(
-            _profiles(width, percent), "doc_id long, n_shingles long, set_id long, parts array<long>"
-        ),
-        "shingle-profiles",
+    found = docs.select("doc_id", "text").mapInArrow(
+        _profiles(width, percent), "doc_id long, n_shingles long, set_id long, parts array<long>"
     )
-    by_part = Window.partitionBy("part").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    met = (
-        profiles.select("set_id", "n_shingles", F.explode("parts").alias("part"))
-        .withColumn("bucket", F.first("set_id").over(by_part))
-        .where("bucket <> set_id")
-        .select("bucket", "set_id", "n_shingles")
-        .distinct()
-    )
-    met = written(met, "shingle-buckets")
+    # The parts take as much room as the texts, and only the buckets are made of them.
+    with written_meanwhile(found, "shingle-parts") as found:
+        profiles = written(found.drop("parts"), "shingle-profiles")
+        by_part = Window.partitionBy("part").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        met = (
+            found.select("set_id", "n_shingles", F.explode("parts").alias("part"))
+            .withColumn("bucket", F.first("set_id").over(by_part))
+            .where("bucket <> set_id")
+            .select("bucket", "set_id", "n_shingles")
+            .distinct()
+        )
+        met = written(met, "shingle-buckets")
     owners = met.select("bucket").distinct().join(
-        profiles.where("parts is not null").select(F.col("set_id").alias("bucket"), "n_shingles").distinct(), "bucket"
+        profiles.where("n_shingles > 0").select(F.col("set_id").alias("bucket"), "n_shingles").distinct(), "bucket"
     )
     members = met.unionByName(owners.select("bucket", F.col("bucket").alias("set_id"), "n_shingles"))
     by_size = Window.partitionBy("bucket").orderBy("n_shingles", "set_id").rowsBetween(Window.unboundedPreceding, -1)

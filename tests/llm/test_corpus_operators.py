@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import os
 import random
 import re
 import time
@@ -24,6 +25,7 @@ from larder.llm import (
     url_rules,
 )
 from larder.llm.work import connected_groups
+from larder.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, copies int, id long, position int"
 
@@ -84,6 +86,14 @@ def test_tiles_do_not_change_the_groups(docs, monkeypatch):
     assert sorted(map(tuple, shingle_join.similar_groups(docs).collect())) == want
 
 
+def test_parts_of_sets_leave_the_disk(spark, docs):
+    root = checkpoint_root(spark)
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    shingle_join.similar_groups(docs).collect()
+    left = [name for name in os.listdir(root) if name.startswith("shingle-") and name not in before]
+    assert left and not [name for name in left if "parts" in spark.read.parquet(os.path.join(root, name)).columns]
+
+
 def test_similar_sets_share_a_part():
     rng = np.random.default_rng(3)
     for _ in range(2_000):
