@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ ONE_IN = 4
 CHAIN = 2
 # Sets of sizes that may be this similar lie in the same or neighbouring partitions.
 SIMILAR = 0.8
+# Signatures are ranked for one such share of all sets after another, which bounds the room that takes.
+SHARES = 4
 
 _MARK = "\u0001"
 _IN_WORD = r"\p{L}\p{M}\p{N}"
@@ -144,18 +148,12 @@ def near_copy_classes(found: DataFrame, least: float = SIMILAR) -> DataFrame:
     first = found.where(F.size("own") > 0).groupBy(F.xxhash64("own").alias("set_id")).agg(F.min("doc_id").alias("id"), F.first("own").alias("own"))
     sets = written(first, "spot-sets")
     each = sets.select("set_id", F.explode("own").alias("signature"))
-    sizes = sets.select("set_id", F.size("own").alias("n"), length_partition(F.col("own")).alias("part"))
     counts = written(each.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1"), "spot-counts")
-    # The rarest signatures come first. Those of one set only lead to no other, but take their places.
-    shared = each.join(lookup_side(counts), "signature").groupBy("set_id").agg(
-        F.array_sort(F.collect_list(F.struct("sets", "signature"))).alias("ranked")
-    ).join(sizes, "set_id")
-    places = F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1 - (F.col("n") - F.size("ranked"))
-    prefix = F.slice("ranked", 1, F.greatest(places, F.lit(0)).cast("int"))
-    rare = shared.select("set_id", "part", F.explode(prefix["signature"]).alias("signature"))
-    # A bucket holds two neighbouring partitions, so every set is in two buckets for each signature.
-    rare = rare.select("set_id", F.explode(F.array(F.xxhash64("signature", "part"), F.xxhash64("signature", F.col("part") + 1))).alias("bucket"))
-    rare = written(rare, "spot-buckets")
+    ranks = lookup_side(counts)
+    rare = [
+        written(_rarest(sets.where(F.pmod("set_id", F.lit(SHARES)) == i), ranks, least), "spot-buckets") for i in range(SHARES)
+    ]
+    rare = reduce(DataFrame.unionByName, rare)
     lead = rare.groupBy("bucket").agg(F.min_by("set_id", F.xxhash64("set_id", "bucket")).alias("lead"), F.count("*").alias("sets")).where("sets > 1")
     stars = rare.join(lookup_side(written(lead, "spot-leads")), "bucket").where("set_id <> lead")
     links = _near_pairs(stars.select(F.col("set_id").alias("a"), F.col("lead").alias("b")), sets, least)
@@ -179,6 +177,21 @@ def near_copy_classes(found: DataFrame, least: float = SIMILAR) -> DataFrame:
     return keyed.join(classes, "set_id", "left").groupBy("doc_id").agg(F.coalesce(F.min("near_class"), F.col("doc_id")).alias("near_class"))
 
 
+def _rarest(sets: DataFrame, counts: DataFrame, least: float) -> DataFrame:
+    """``set_id, bucket``: the buckets of each set's rarest signatures; ``counts`` has those of several sets."""
+    each = sets.select("set_id", F.explode("own").alias("signature"))
+    sizes = sets.select("set_id", F.size("own").alias("n"), length_partition(F.col("own")).alias("part"))
+    # The rarest signatures come first. Those of one set only lead to no other, but take their places.
+    shared = each.join(counts, "signature").groupBy("set_id").agg(
+        F.array_sort(F.collect_list(F.struct("sets", "signature"))).alias("ranked")
+    ).join(sizes, "set_id")
+    places = F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1 - (F.col("n") - F.size("ranked"))
+    prefix = F.slice("ranked", 1, F.greatest(places, F.lit(0)).cast("int"))
+    rare = shared.select("set_id", "part", F.explode(prefix["signature"]).alias("signature"))
+    # A bucket holds two neighbouring partitions, so every set is in two buckets for each signature.
+    return rare.select("set_id", F.explode(F.array(F.xxhash64("signature", "part"), F.xxhash64("signature", F.col("part") + 1))).alias("bucket"))
+
+
 def _near_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The distinct pairs ``a, b`` of set ids whose signature sets are similar enough."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -187,6 +200,16 @@ def _near_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return written(both.where(likeness(F.col("own_a"), F.col("own_b"), least) >= least).select("a", "b"), "spot-links")
 
 
+def likeness_to_next(found: DataFrame, following: DataFrame) -> DataFrame:
+    """``doc_id, _set, near_next``: how alike each signature set of ``found`` and that of the next document are.
+
+    The next document's set moves to the one before it, so all is compared and gathered by ``doc_id``.
+    """
+    after = found.groupBy(F.col("doc_id").alias("next_id")).agg(F.max("own").alias("after")).join(following, "next_id")
+    near = found.select("doc_id", "own").join(after.select("doc_id", "after"), "doc_id")
+    return near.groupBy("doc_id", F.xxhash64("own").alias("_set")).agg(F.max(likeness(F.col("own"), F.col("after"))).alias("near_next"))
+
+
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and a copy whose last quarter comes from the next document.
 
@@ -211,11 +234,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         {"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)}
     )
     found = written(with_signatures(pairs, {"text": "own", "edited": "other"}, common_words(docs)), "spot-signatures")
-    own = found.groupBy("doc_id").agg(F.max("own").alias("after"))
-    near_next = found.select("doc_id", "own").join(following, "doc_id").join(own.withColumnRenamed("doc_id", "next_id"), "next_id")
+    near = written(likeness_to_next(found, following), "spot-next")
     classes = written(near_copy_classes(found.select("doc_id", "own")), "spot-near")
-    near = near_next.groupBy("doc_id", "own").agg(F.max(likeness(F.col("own"), F.col("after"))).alias("near_next"))
-    near = written(near.select("doc_id", F.xxhash64("own").alias("_set"), "near_next").join(lookup_side(classes), "doc_id"), "spot-near")
+    near = written(near.join(lookup_side(classes), "doc_id"), "spot-near")
     # Besides ids, only these few figures are joined to the signatures.
     return found.withColumn("_set", F.xxhash64("own")).join(lookup_side(near), ["doc_id", "_set"]).select(
         "doc_id",

@@ -243,6 +243,29 @@ def test_near_copies_are_found_anywhere(spark):
     assert 12 < len(set(group)) < len(sets) - 12
 
 
+def test_signatures_are_ranked_for_a_share_of_the_sets_at_a_time(spark, monkeypatch):
+    found = spark.createDataFrame([(i, [7, *range(100 * i, 100 * i + 4)]) for i in range(200)], "doc_id long, own array<int>")
+    ranked, write = [], spot_fingerprints.written
+
+    def counted(df, name):
+        df = write(df, name)
+        if name == "spot-buckets":
+            ranked.append(df.select("set_id").distinct().count())
+        return df
+
+    monkeypatch.setattr(spot_fingerprints, "written", counted)
+    assert spot_fingerprints.near_copy_classes(found, 0.1).count() == 200
+    assert sum(ranked) == 200 and max(ranked) < 100
+
+
+def test_next_sets_are_compared_by_document(spark):
+    rows = [(1, [1, 2]), (2, [1, 2, 3, 4]), (3, None), (3, [1]), (3, [1])]
+    found = spark.createDataFrame(rows, "doc_id long, own array<int>").select("doc_id", F.coalesce("own", F.array().cast("array<int>")).alias("own"))
+    following = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "doc_id long, next_id long")
+    near = spot_fingerprints.likeness_to_next(found, following)
+    assert sorted((r.doc_id, r.near_next) for r in near.collect()) == [(1, 0.5), (2, 0.25), (3, 0.0), (3, 0.5)]
+
+
 def test_texts_with_one_template_are_not_paired(spark, monkeypatch):
     """300 sets that share seven tenths of their signatures, and so are similar by less than 0.8."""
     draw, seen = random.Random(3), []
