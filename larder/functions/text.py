@@ -16,8 +16,12 @@ def clean_inner(col: Column) -> Column:
 
 
 def normalize(col: Column) -> Column:
-    """Trim Unicode White_Space, delete CR/LF, collapse space runs; tabs and NBSP stay."""
-    return clean_inner(trim_unicode(col))
+    """Trim Unicode White_Space, delete CR/LF, collapse space runs; tabs and NBSP stay.
+
+    Most texts need none of it, which a look at their ends and for a few characters tells.
+    """
+    trimmed = F.when(F.concat(F.left(col, F.lit(1)), F.right(col, F.lit(1))).rlike(r"(?U)\s"), trim_unicode(col)).otherwise(col)
+    return F.when(col.contains("\n") | col.contains("\r") | col.contains("  "), clean_inner(trimmed)).otherwise(trimmed)
 
 
 def starts_lowercase(col: Column) -> Column:

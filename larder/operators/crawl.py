@@ -51,7 +51,7 @@ def current_parsed(pages: DataFrame, profile: SiteProfile = RECIPE_PROFILE) -> D
 
 def page_graph(parsed: DataFrame, profile: SiteProfile = RECIPE_PROFILE) -> DataFrame:
     """Recipe fields of each current page: ``url, store_task_id, title, ingredients, steps, image_url, reason``."""
-    parts = extract.recipe_parts(parsed, profile)
+    parts = extract.recipe_parts(parsed.select("url", "task_id", "nodes"), profile)
     fields = parts.select("url", F.col("task_id").alias("store_task_id"), *extract.recipe_fields(parts))
     return fields.withColumn("reason", extract.reject_reason(fields))
 

@@ -100,6 +100,21 @@ def test_pages_get_no_more_slots_than_they_need(spark):
     assert slots[3] == ["p1", "p2", "p3", "", "", "", "", "", ""] and slots[12][-2:] == ["p12", ""]
 
 
+def test_paragraphs_are_not_carried_twice(spark):
+    nodes = [("title", 1, 1, "Soup"), ("paragraph", 2, 1, "Salt"), ("image", 3, 1, "/a.png")]
+    parsed = spark.createDataFrame([(nodes,)], "nodes array<struct<field string, pos int, idx int, value string>>")
+    row = extract.recipe_parts(parsed).select("nodes", *extract.recipe_fields(extract.recipe_parts(parsed))).first()
+    assert [n.field for n in row.nodes] == ["title", "image"]
+    assert (row.title, row.image_url) == ("Soup", "/a.png")
+
+
+def test_normalising_only_where_needed_changes_nothing(spark):
+    texts = ["", " ", "a", " a", "a\u00a0", "\u2003a b\n", "a\nb", "a\r\n  b", "a  b", "a\tb", "a\u0085", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(text.normalize(F.col("t")).alias("a"), text.clean_inner(text.trim_unicode(F.col("t"))).alias("b")).collect()
+    assert [r.a for r in rows] == [r.b for r in rows]
+
+
 def test_plain_and_odd_spelling_give_the_same_tree():
     """Tags in capitals take the general way through the parser, plain ones the short way."""
     plain = ('<html><head><title>t</title></head><body><div class="a" id="b" class="c">x &amp; y<p>one<p>two</p></div>'

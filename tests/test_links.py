@@ -88,3 +88,15 @@ def test_every_link_rule_is_counted_in_one_pass(spark):
     want = [(1, h, o) for h, o in zip(hrefs, rules)] + [(2, h, o) for h, o in zip(hrefs, [*rules[:3], "kept", "kept"])]
     assert sorted((r.crawl_id, r.href, r.outcome) for r in got.collect()) == sorted(want)
     assert got._jdf.queryExecution().optimizedPlan().toString().count("Union") == 0
+
+
+def test_plain_addresses_are_taken_as_they_are(spark, monkeypatch):
+    hrefs = ["/", "/a/b.html", "//a//b/", "/a/../b", "/a/.", "/.x", "/a b", "/a%2e/", "/a?b=1", "/a\\b", "/a\n", "/é", None, "",
+             "http://a.example/", "https://a.example/b.html", "http://a.example", "http://A.example/", "http://a.example:80/b",
+             "http://u@a.example/b", "http://a.example/b/../c", "http://a.example/b?c=d", " http://a.example/b", "http:///b",
+             "http://a.example/b\n", "http://a.example/b#c", "mailto:a@a.example", "a/b"]
+    df = spark.createDataFrame([(h,) for h in hrefs], "href string")
+    plain = {r.href: (r._rooted_path, r._absolute) for r in links.with_href_forms(df).collect()}
+    for pattern in ("_PLAIN_PATH", "_PLAIN_URL"):
+        monkeypatch.setattr(urls, pattern, "(?!)")
+    assert plain == {r.href: (r._rooted_path, r._absolute) for r in links.with_href_forms(df).collect()}
