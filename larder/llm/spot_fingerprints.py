@@ -31,8 +31,11 @@ _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\
 
 def all_words(text: Column) -> Column:
     """The lower-cased words of ``text`` in order. Null counts as empty."""
-    between = rf"[^{_IN_WORD}]+|(?<=[{_UNSPACED}])|(?=[{_UNSPACED}])"
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), between), lambda w: w != "")
+    low, between = F.lower(F.coalesce(text, F.lit(""))), rf"[^{_IN_WORD}]+"
+    # Looking for unspaced characters at every place is slow, and most texts have none. Those of ASCII can't.
+    unspaced = (F.octet_length(low) > F.length(low)) & low.rlike(f"[{_UNSPACED}]")
+    each = F.split(low, rf"{between}|(?<=[{_UNSPACED}])|(?=[{_UNSPACED}])")
+    return F.array_remove(F.when(unspaced, each).otherwise(F.split(low, between)), "")
 
 
 def common_words(docs: DataFrame) -> list[str]:
@@ -102,10 +105,14 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
 
 
 def bitmap(found: Column) -> Column:
-    """Four words of bits that tell whether an odd number of signatures fell on each."""
-    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)))
-    word = lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(3))
-    return F.array(*[F.aggregate(F.filter(found, lambda h, i=i: word(h) == i), F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(bit(h))) for i in range(4)])
+    """Four words of bits that tell whether an odd number of signatures fell on each.
+
+    Chains chosen by their hash agree in its lowest bits, so higher ones are mixed in.
+    """
+    place = lambda h: h.bitwiseXOR(F.shiftright(h, 8)).bitwiseAND(F.lit(63))
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), place(h))
+    inside = lambda i: F.filter(found, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(3)) == i)
+    return F.array(*[F.aggregate(inside(i), F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(bit(h))) for i in range(4)])
 
 
 def may_be_near(least: float) -> Column:

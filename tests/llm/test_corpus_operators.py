@@ -280,6 +280,21 @@ def test_texts_with_one_template_are_not_paired(spark, monkeypatch):
     assert sum(seen) < 300 * 299 / 2
 
 
+def test_bitmaps_tell_sets_apart_but_never_near_copies(spark):
+    """Signatures are multiples of four here, as those of chains chosen by their hash are."""
+    draw = random.Random(8)
+    some = lambda n: [4 * draw.randrange(-(1 << 29), 1 << 29) for _ in range(n)]
+    rows = []
+    for _ in range(60):
+        own = some(60)
+        rows += [(own, own[draw.randrange(8) :] + some(draw.randrange(8))), (own, some(60))]
+    sets = spark.createDataFrame([(sorted(a), sorted(b)) for a, b in rows], "a array<int>, b array<int>")
+    for r in sets.select("a", "b", spot_fingerprints.bitmap(F.col("a")).alias("x"), spot_fingerprints.bitmap(F.col("b")).alias("y")).collect():
+        differ = sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(r.x, r.y, strict=True))
+        assert differ <= len(set(r.a) ^ set(r.b))
+        assert differ > 50 or set(r.a) & set(r.b)
+
+
 @pytest.mark.parametrize("percent", [70, 80, 85, 90])
 def test_similar_small_sets_share_a_key(percent):
     draw = random.Random(percent)
