Compare all open days with the recipe store at once in refresh_recipe_store

Symptom: Every day of a refresh read the recipes and links of all days before it again, so rows read grew with the square of the days.
Evidence: Over 7,934 pages of 28 days, Spark's event log shows 367,330 rows read in 204 scans and 331 jobs; 277,621 of these rows are earlier days' results.
Fix: The store is read once. A link counts for the first day it appears on, and recipes are compared from day to day in one window, so a day only writes its changes and counts them while writing.
Effect: at 1 GB of input CPU 2237 -> 1684 s, shuffle 7.03 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 1.22 GB, longest task 58 -> 59 s, peak JVM execution memory of a task 172 -> 206 MB; at 6 GB of input CPU 8679 -> 6920 s, shuffle 42.32 -> 10.56 GB, spill 0.00 -> 0.00 GB, read 21.59 -> 7.36 GB, longest task 104 -> 107 s, peak JVM execution memory of a task 470 -> 409 MB; with hot keys, at 1 GB of input CPU 2199 -> 1869 s, shuffle 7.03 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 1.22 GB, longest task 60 -> 71 s, peak JVM execution memory of a task 172 -> 206 MB.

@@ -4,7 +4,7 @@ The store is a folder with one subfolder per finished day. It holds what that da
 changed: the recipes that became current, the links not seen before, and a report. The
 report is written last and makes the day count, so both tables always stand at the same
 day, and a day that was broken off is simply done again. Pages of all open days are parsed
-together; after that a day only meets the stored rows of its own URLs.
+together and compared with the store once; after that a day only writes its own changes.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,8 +52,29 @@ def seen_links(spark: SparkSession, store: str, days: list[dt.date]) -> DataFram
     return spark.read.schema(CRAWL_URL).parquet(*[_part(store, d, "links") for d in days])
 
 
-def stage_days(pages: DataFrame, crawls: DataFrame, exclusions: DataFrame, profile: SiteProfile = RECIPE_PROFILE) -> dict[str, DataFrame]:
-    """The recipes, links and page counts of the loads in ``pages``, by ``run_date``; each load is parsed once."""
+def recipe_changes(recipes: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The recipe of every URL after each day of ``recipes`` that loaded it, and what that changed.
+
+    ``change`` is 'added', 'changed' or null, against the URL's recipe of the day before it or,
+    for its first day, the one in ``stored``, whose loads are all older.
+    """
+    latest = extract.merge_latest_recipes(None, recipes, per=["run_date"]).select("run_date", *CURRENT.names)
+    versions = latest
+    if stored is not None:
+        versions = latest.unionByName(stored.withColumn("run_date", F.lit(None).cast("date")))
+    # Stored recipes have no date and come first. A missing URL is never known from before.
+    before = F.lag(F.struct(*FIELDS)).over(Window.partitionBy("url").orderBy("run_date"))
+    compared = versions.withColumn("_old", F.when(F.col("url").isNotNull(), before)).where("run_date is not null")
+    change = F.when(F.col("_old").isNull(), "added").when(~F.struct(*FIELDS).eqNullSafe(F.col("_old")), "changed")
+    return compared.select("run_date", *CURRENT.names, change.alias("change"))
+
+
+def stage_days(pages: DataFrame, crawls: DataFrame, exclusions: DataFrame, store: str, done: list[dt.date],
+               profile: SiteProfile = RECIPE_PROFILE) -> tuple[dict[str, DataFrame], dict[dt.date, int]]:
+    """What the loads in ``pages`` change in ``store`` after its finished days ``done``, by ``run_date``.
+
+    Returns the changed recipes and new links, and how many pages each day has. Each load is parsed once.
+    """
     spark, out = pages.sparkSession, work_dir(pages.sparkSession, "staged-days")
     bodies = pagestore.spread_for_parsing(pages.where("html is not null"))
     dom = page_dom(F.col("html"), profile, anchors=True).alias("_dom")
@@ -63,12 +84,18 @@ def stage_days(pages: DataFrame, crawls: DataFrame, exclusions: DataFrame, profi
 
     recipes, _ = extract.validate_recipes(extract.assemble_recipes(extract.recipe_parts(parsed, profile)))
     recipes = recipes.select(*RECIPE_COLUMNS, "fetched_at", utc_day("fetched_at").alias("run_date"))
-    anchors = parsed.select("run_date", "crawl_id", F.explode("hrefs").alias("href")).distinct()
-    found = links.kept_links(anchors, crawls, exclusions).select("run_date", "crawl_id", "url").distinct()
-    staged = {"recipes": recipes, "links": found, "pages": parsed.groupBy("run_date").agg(F.count("*").alias("pages"))}
+    # The link rules only look at the crawl and the href, so each is judged once, for its first day.
+    first = F.min("run_date").alias("run_date")
+    anchors = parsed.select("run_date", "crawl_id", F.explode("hrefs").alias("href")).groupBy("crawl_id", "href").agg(first)
+    new, stored = links.kept_links(anchors, crawls, exclusions).groupBy("crawl_id", "url").agg(first), None
+    if done:
+        stored = current_recipes(spark, store, done).join(parsed.select("url"), "url", "left_semi")
+        new = new.join(seen_links(spark, store, done), ["crawl_id", "url"], "left_anti")
+    staged = {"recipes": recipe_changes(recipes, stored), "links": new}
     for name, rows in staged.items():
         rows.write.partitionBy("run_date").parquet(os.path.join(out, name))
-    return {name: spark.read.schema(rows.schema).parquet(os.path.join(out, name)) for name, rows in staged.items()}
+    staged = {name: spark.read.schema(rows.schema).parquet(os.path.join(out, name)) for name, rows in staged.items()}
+    return staged, {r["run_date"]: r["count"] for r in parsed.groupBy("run_date").count().collect()}
 
 
 def refresh(spark: SparkSession, pages: DataFrame, crawls: DataFrame, exclusions: DataFrame, store: str) -> DataFrame:
@@ -83,13 +110,11 @@ def refresh(spark: SparkSession, pages: DataFrame, crawls: DataFrame, exclusions
     if open_:
         start = dt.datetime.combine(open_[0], dt.time(), dt.timezone.utc)
         due = pages.where(F.col("fetched_at") >= F.timestamp_seconds(F.lit(int(start.timestamp()))))
-        staged = stage_days(due, crawls, exclusions)
-        counts = {r["run_date"]: r["pages"] for r in staged.pop("pages").collect()}
+        staged, counts = stage_days(due, crawls, exclusions, store, done)
         report = spark.read.schema(REPORT).parquet(_part(store, done[-1], "report")).first() if done else None
         for day in open_:
             today = {name: rows.where(F.col("run_date") == F.lit(day)).drop("run_date") for name, rows in staged.items()}
             report = run_day(spark, today, counts.get(day, 0), store, done, day, report)
-            done.append(day)
     if not done:
         return spark.createDataFrame([], REPORT)
     return spark.read.schema(REPORT).parquet(*[_part(store, d, "report") for d in done])
@@ -97,31 +122,19 @@ def refresh(spark: SparkSession, pages: DataFrame, crawls: DataFrame, exclusions
 
 def run_day(spark: SparkSession, today: dict[str, DataFrame], pages: int, store: str, done: list[dt.date], day: dt.date,
             before: Row | None) -> Row:
-    """Add one day to the store after the finished days ``done``, of which ``before`` is the last report.
+    """Add the changes of one day to the store, and the day to its finished days ``done``; ``before`` is their last report.
 
     The day's own report is written last, and returned.
     """
-    latest = extract.merge_latest_recipes(None, today["recipes"]).select(*CURRENT.names)
-    if done:
-        stored = current_recipes(spark, store, done).join(today["recipes"].select("url"), "url", "left_semi")
-        old = stored.select("url", F.struct("fetched_at", "id").alias("_version"), F.struct(*FIELDS).alias("_old"))
-        latest = latest.join(old, "url", "left").where(F.col("_version").isNull() | (F.struct("fetched_at", "id") > F.col("_version")))
-        change = F.when(F.col("_old").isNull(), "added").when(~F.struct(*FIELDS).eqNullSafe(F.col("_old")), "changed")
-        latest = latest.select(*CURRENT.names, change.alias("change"))
-        new = today["links"].join(seen_links(spark, store, done), ["crawl_id", "url"], "left_anti")
-    else:
-        latest, new = latest.withColumn("change", F.lit("added")), today["links"]
-    latest.write.mode("overwrite").parquet(_part(store, day, "recipes"))
-    new.write.mode("overwrite").parquet(_part(store, day, "links"))
-
-    written = spark.read.parquet(_part(store, day, "recipes")).select("change").unionByName(
-        seen_links(spark, store, [day]).select(F.lit("link").alias("change"))
-    )
-    count = lambda kind: F.count(F.when(F.col("change") == kind, 1))
-    added, changed, links_added = written.agg(count("added"), count("changed"), count("link")).first()
+    count = lambda kind: F.count(F.when(F.col("change") == kind, 1)).alias(kind)
+    recipes, new = Observation(), Observation()
+    today["recipes"].observe(recipes, count("added"), count("changed")).write.mode("overwrite").parquet(_part(store, day, "recipes"))
+    today["links"].observe(new, F.count(F.lit(1)).alias("added")).write.mode("overwrite").parquet(_part(store, day, "links"))
+    added, changed, links_added = recipes.get["added"], recipes.get["changed"], new.get["added"]
     stored, seen = (before["recipes_stored"], before["links_seen"]) if before else (0, 0)
     report = Row(run_date=day, pages=pages, recipes_added=added, recipes_changed=changed, recipes_stored=stored + added,
                  links_added=links_added, links_seen=seen + links_added)
     columns = [F.lit(value).alias(name) for name, value in report.asDict().items()]
     spark.range(1).select(*columns).to(T.StructType.fromDDL(REPORT)).coalesce(1).write.mode("overwrite").parquet(_part(store, day, "report"))
+    done.append(day)
     return report

@@ -10,6 +10,8 @@ small record rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -255,18 +257,19 @@ def article_text(pages: DataFrame, profile: SiteProfile) -> DataFrame:
 LATEST_COLUMNS = ["versions", "fetched_at", *RECIPE_COLUMNS]
 
 
-def merge_latest_recipes(store: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_latest_recipes(store: DataFrame | None, batch: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Merge a batch of records (with ``fetched_at``) into the one-per-URL store.
 
     The store keeps, per URL, the record of the latest fetch (ties to the larger
     id) and the number of accepted versions. The merge is associative, so
-    folding the records in any split into batches gives the same store.
+    folding the records in any split into batches gives the same store. With
+    columns ``per``, such as the day, it keeps one record per URL and their values.
     """
-    rows = batch.select(F.lit(1).cast("long").alias("versions"), "fetched_at", *RECIPE_COLUMNS)
+    rows = batch.select(F.lit(1).cast("long").alias("versions"), "fetched_at", *RECIPE_COLUMNS, *per)
     if store is not None:
-        rows = store.select(*LATEST_COLUMNS).unionByName(rows)
+        rows = store.select(*LATEST_COLUMNS, *per).unionByName(rows)
     kept = [c for c in LATEST_COLUMNS if c not in ("versions", "url")]
     best = F.max_by(F.struct(*kept), F.struct("fetched_at", "id")).alias("_r")
-    merged = rows.groupBy("url").agg(F.sum("versions").alias("versions"), best)
-    return merged.select("versions", "_r.fetched_at", "_r.id", "_r.issue_id", "url",
+    merged = rows.groupBy("url", *per).agg(F.sum("versions").alias("versions"), best)
+    return merged.select(*per, "versions", "_r.fetched_at", "_r.id", "_r.issue_id", "url",
                          *[f"_r.{c}" for c in ("title", "ingredients", "steps", "image_url")])

@@ -1,5 +1,7 @@
 """The lasting recipe store against a plain day-by-day replay of the same loads."""
 
+import datetime as dt
+
 import pytest
 
 from larder.operators import daily_refresh, extract, links
@@ -74,3 +76,33 @@ def test_no_loads(spark, few_days, tmp_path):
     nothing = inputs.pages(spark, few_days).limit(0)
     seeds, exclusions = inputs.seeds(spark, few_days), inputs.exclusions(spark, few_days)
     assert daily_refresh.refresh(spark, nothing, seeds, exclusions, str(tmp_path)).count() == 0
+
+
+def test_all_open_days_meet_the_store_once(spark, few_days, tmp_path, monkeypatch):
+    store, asked = str(tmp_path), []
+    pages, seeds, exclusions = inputs.pages(spark, few_days), inputs.seeds(spark, few_days), inputs.exclusions(spark, few_days)
+    want = _replay(spark, few_days)
+    first = pages.where(daily_refresh.utc_day("fetched_at") <= want[0][0])
+    assert _reports(daily_refresh.refresh(spark, first, seeds, exclusions, store)) == want[:1]
+    for name in ("current_recipes", "seen_links"):
+        read = getattr(daily_refresh, name)
+        monkeypatch.setattr(daily_refresh, name, lambda s, at, days, name=name, read=read: asked.append((name, list(days))) or read(s, at, days))
+    assert _reports(daily_refresh.refresh(spark, pages, seeds, exclusions, store)) == want
+    assert sorted(asked) == [("current_recipes", [want[0][0]]), ("seen_links", [want[0][0]])]
+
+
+def test_changes_of_a_url_from_day_to_day(spark):
+    def rows(*found):
+        times = [(dt.datetime(2026, 3, day, hour), i, url, title) for i, (day, hour, url, title) in enumerate(found)]
+        df = spark.createDataFrame(times, "fetched_at timestamp, id long, url string, title string")
+        nothing = {"issue_id": "0L", "ingredients": "NULL", "steps": "NULL", "image_url": "NULL"}
+        df = df.selectExpr("*", *[f"{value} AS {name}" for name, value in nothing.items()])
+        return df.select(*[df[f.name].cast(f.dataType) for f in daily_refresh.CURRENT.fields])
+
+    stored = rows((1, 5, "a", "old"), (1, 6, "gone", "x"))
+    recipes = rows((2, 1, "a", "new"), (2, 2, "a", "old"), (2, 2, "b", "b"), (2, 3, None, "n"), (4, 1, "a", "newer"), (4, 1, "b", "b"), (4, 9, None, "n"))
+    found = daily_refresh.recipe_changes(recipes.withColumn("run_date", daily_refresh.utc_day("fetched_at")), stored)
+    got = {(r.run_date.day, r.url): (r.title, r.change) for r in found.collect()}
+    # A missing URL counts as a new one every day.
+    assert got == {(2, "a"): ("old", None), (2, "b"): ("b", "added"), (2, None): ("n", "added"),
+                   (4, "a"): ("newer", "changed"), (4, "b"): ("b", None), (4, None): ("n", "added")}
